@@ -37,40 +37,61 @@ def _token_signs(text: Column, dim: int) -> Column:
     )
 
 
+_ENTRIES_TYPE = "array<struct<dimension:int,value:double>>"
+
+
 def hashed_entries(text: Column, dim: int = VECTOR_DIM) -> Column:
     """Non-zero entries of the normalised hashed vector, as
-    ``array<struct<dimension: int, value: double>>`` in first-seen order."""
-    signs = _token_signs(text, dim)
-    dims = F.array_distinct(F.transform(signs, lambda s: s["dimension"]))
-    sums = F.transform(
-        dims,
-        lambda d: F.struct(
-            d.alias("dimension"),
-            F.aggregate(
-                F.filter(signs, lambda s: s["dimension"] == d),
-                F.lit(0),
-                lambda acc, s: acc + s["sign"],
-            )
-            .cast("double")
-            .alias("value"),
-        ),
-    )
-    nonzero = F.filter(sums, lambda e: e["value"] != F.lit(0.0))
-    norm = F.sqrt(
-        F.aggregate(nonzero, F.lit(0.0), lambda acc, e: acc + e["value"] * e["value"])
-    )
-    return F.transform(
-        nonzero,
-        lambda e: F.struct(e["dimension"].alias("dimension"), (e["value"] / norm).alias("value")),
-    )
+    ``array<struct<dimension: int, value: double>>`` ordered by dimension.
+
+    Token signs are sorted by bucket and summed in one pass; the finishing
+    step divides by the norm. Lambdas only refer to their own variables, so
+    the tokenising and hashing run once per row.
+    """
+    signs = F.array_sort(_token_signs(text, dim))
+    empty = F.array().cast(_ENTRIES_TYPE)
+
+    def add(acc: Column, s: Column) -> Column:
+        last = F.element_at(acc, -1)
+        extend = F.concat(
+            acc,
+            F.array(F.struct(s["dimension"].alias("dimension"), s["sign"].cast("double").alias("value"))),
+        )
+        bump = F.concat(
+            F.slice(acc, 1, F.size(acc) - 1),
+            F.array(
+                F.struct(
+                    s["dimension"].alias("dimension"),
+                    (last["value"] + s["sign"]).alias("value"),
+                )
+            ),
+        )
+        return F.when((F.size(acc) > 0) & (last["dimension"] == s["dimension"]), bump).otherwise(extend)
+
+    def finish(acc: Column) -> Column:
+        norm = F.sqrt(F.aggregate(acc, F.lit(0.0), lambda t, e: t + e["value"] * e["value"]))
+        return F.transform(
+            F.filter(acc, lambda e: e["value"] != F.lit(0.0)),
+            lambda e: F.struct(e["dimension"].alias("dimension"), (e["value"] / norm).alias("value")),
+        )
+
+    return F.aggregate(signs, empty, add, finish)
 
 
 def dense_vector(entries: Column, dim: int = VECTOR_DIM) -> Column:
-    """Sparse ``(dimension, value)`` entries to a dense ``array<float>``."""
-    lookup = F.map_from_entries(entries)
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(dim - 1)),
-        lambda i: F.coalesce(F.try_element_at(lookup, i), F.lit(0.0)),
+    """Sparse ``(dimension, value)`` entries to a dense ``array<float>``.
+
+    The one-element ``aggregate`` binds the entry map to a lambda variable,
+    so it is built once per row and each of the ``dim`` slots does one lookup.
+    """
+    return F.aggregate(
+        F.array(F.lit(0)),
+        F.map_from_entries(entries),
+        lambda acc, _: acc,
+        lambda m: F.transform(
+            F.sequence(F.lit(0), F.lit(dim - 1)),
+            lambda i: F.coalesce(F.try_element_at(m, i), F.lit(0.0)),
+        ),
     ).cast("array<float>")
 
 

@@ -201,17 +201,21 @@ def _block_pairs(pts: DataFrame, m: int, upper_only: bool):
     else:
         left_targets = right_targets = F.sequence(F.lit(0), F.lit(m - 1))
     left = pts.select("id", "vector", blk.alias("lb"), F.explode(left_targets).alias("rb"))
-    right = pts.select("id", "vector", blk.alias("rb"), F.explode(right_targets).alias("lb"))
+    # The right copy gets its own column names: both sides come from one
+    # DataFrame, and shared attributes would let column pruning drop them.
+    right = pts.select(
+        F.col("id").alias("rid"), F.col("vector").alias("rvec"), blk.alias("rb"), F.explode(right_targets).alias("lb")
+    )
     return left.groupBy("lb", "rb"), right.groupBy("lb", "rb")
 
 
 def _neighbors_fn(k: int):
-    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    def run(left, right):
         if left.empty or right.empty:
             return pd.DataFrame({"id": [], "neighbor_id": [], "score": []})
         lid = left["id"].to_numpy(dtype=np.int64)
-        rid = right["id"].to_numpy(dtype=np.int64)
-        scores = _unit(_stack(left["vector"])) @ _unit(_stack(right["vector"])).T
+        rid = right["rid"].to_numpy(dtype=np.int64)
+        scores = _unit(_stack(left["vector"])) @ _unit(_stack(right["rvec"])).T
         keys = _rank_keys(scores.T, rid).T  # rank right points per left row
         keys = np.where(lid[:, None] == rid[None, :], np.iinfo(np.int64).max, keys)
         kk = min(k, len(rid))
@@ -236,14 +240,14 @@ def nearest_neighbors(points: DataFrame, k: int = 5, dim: int = VECTOR_DIM, bloc
 
 
 def _pairs_fn(threshold: float):
-    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    def run(left, right):
         empty = pd.DataFrame({"id_a": np.array([], dtype=np.int64), "id_b": np.array([], dtype=np.int64), "score": np.array([], dtype=np.float64)})
         if left.empty or right.empty:
             return empty
         same_block = int(left["lb"].iloc[0]) == int(left["rb"].iloc[0])
         lid = left["id"].to_numpy(dtype=np.int64)
-        rid = right["id"].to_numpy(dtype=np.int64)
-        scores = _unit(_stack(left["vector"])) @ _unit(_stack(right["vector"])).T
+        rid = right["rid"].to_numpy(dtype=np.int64)
+        scores = _unit(_stack(left["vector"])) @ _unit(_stack(right["rvec"])).T
         hit = scores >= threshold
         if same_block:
             hit &= lid[:, None] < rid[None, :]
@@ -331,7 +335,7 @@ def near_duplicate_groups(points: DataFrame, threshold: float = 0.999, dim: int
 # --------------------------------------------------------------------------
 
 
-def kmeans_clusters(points: DataFrame, k: int = 8, dim: int = VECTOR_DIM, seed: int = 7, max_iter: int = 500):
+def kmeans_clusters(points: DataFrame, k: int = 8, dim: int = VECTOR_DIM, seed: int = 7, max_iter: int = 200, tol: float = 1e-10):
     """Spherical k-means (MLlib, cosine distance) run to a fixed point:
     every point is assigned to its most similar centre (ties to the lower
     cluster number), and every centre is the normalised mean of its members'
@@ -341,7 +345,7 @@ def kmeans_clusters(points: DataFrame, k: int = 8, dim: int = VECTOR_DIM, seed:
 
     pts = searchable_points(points, dim).withColumn("features", array_to_vector(F.col("vector")))
     model = KMeans(
-        k=k, seed=seed, distanceMeasure="cosine", maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="cluster"
+        k=k, seed=seed, distanceMeasure="cosine", maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="cluster"
     ).fit(pts)
     return model.transform(pts).select("id", F.col("cluster").cast("int").alias("cluster")), model
 

@@ -102,8 +102,15 @@ def write_partitioned_table(
 ) -> None:
     """Create a table partitioned by ``partition_by`` (null values go to the
     default partition) so range scans on it read only their partitions."""
+    ns = _namespace(name)
+    if ns:
+        ensure_namespace(df.sparkSession, ns, f"{location.rsplit('/', 1)[0]}/{ns}.db")
+    # Range partitioning on the partition columns gives each task a few
+    # neighbouring partitions (and splits a large one), so each partition
+    # gets a few files rather than one per task.
     (
-        df.write.mode("errorifexists")
+        df.repartitionByRange(*partition_by)
+        .write.mode("errorifexists")
         .format("parquet")
         .partitionBy(*partition_by)
         .option("path", location)

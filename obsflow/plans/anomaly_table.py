@@ -108,3 +108,82 @@ def text_search_hashed_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_points(spark: SparkSession, folder: str) -> DataFrame:
     return _orphans(load(spark, folder, "anomaly_points"), _anomalies(spark, folder))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views, session zone UTC).
+# --------------------------------------------------------------------------
+
+_TYPE = "CASE WHEN loinc_code = '8867-4' THEN 'Tachycardia' ELSE 'Hypoxemia' END"
+_TIME_TEXT = "regexp_replace(strftime(event_time, '%Y-%m-%d %H:%M:%S.%f'), '\\.000000$', '')"
+
+COUNT_ANOMALIES_SQL = "SELECT count(*) AS n_anomalies FROM critical_vitals"
+
+LABEL_ANOMALIES_SQL = f"""
+SELECT *, {_TYPE} AS anomaly_type,
+       CASE WHEN loinc_code = '8867-4' THEN 'Heart rate' ELSE 'SpO2' END AS metric_name
+FROM critical_vitals
+"""
+
+ANOMALY_SENTENCES_SQL = f"""
+WITH l AS ({LABEL_ANOMALIES_SQL}),
+t AS (SELECT *, coalesce({_TIME_TEXT}, 'None') AS time_text FROM l)
+SELECT *, 'Patient anomaly detected: ' || anomaly_type || '. The patient''s ' || metric_name || ' was '
+          || coalesce(CAST(metric_value AS VARCHAR), 'None') || ' at ' || time_text || '.' AS context
+FROM t
+"""
+
+QUALITY_REPORT_SQL = """
+WITH d AS (SELECT observation_id, loinc_code, metric_value, event_time, count(*) AS copies
+           FROM critical_vitals GROUP BY ALL),
+reused AS (SELECT observation_id FROM d WHERE observation_id IS NOT NULL
+           GROUP BY observation_id HAVING count(*) >= 2)
+SELECT (SELECT count(*) FROM critical_vitals) AS total_rows,
+       (SELECT count(*) FROM d) AS distinct_rows,
+       (SELECT count(*) FROM critical_vitals WHERE event_time IS NULL) AS null_time,
+       (SELECT count(*) FROM critical_vitals WHERE observation_id IS NULL) AS null_id,
+       (SELECT count(*) FROM reused) AS reused_ids,
+       (SELECT count(*) FROM critical_vitals WHERE event_time IS NOT NULL AND epoch_us(event_time) % 1000000 = 0)
+         AS whole_second_times
+"""
+
+REPEATED_IDS_SQL = """
+WITH d AS (SELECT DISTINCT observation_id, loinc_code, metric_value, event_time FROM critical_vitals
+           WHERE observation_id IS NOT NULL)
+SELECT observation_id, count(*) AS distinct_rows, count(DISTINCT loinc_code) AS codes,
+       min(event_time) AS first_time, max(event_time) AS last_time
+FROM d GROUP BY observation_id HAVING count(*) >= 2
+"""
+
+DAILY_SUMMARY_SQL = f"""
+SELECT CAST(event_time AS DATE) AS day, {_TYPE} AS anomaly_type, count(*) AS anomalies,
+       min(metric_value) AS min_value, max(metric_value) AS max_value,
+       count(DISTINCT observation_id) AS observations
+FROM critical_vitals GROUP BY ALL
+"""
+
+DEDUPLICATE_SQL = "SELECT DISTINCT observation_id, loinc_code, metric_value, event_time FROM critical_vitals"
+
+PARTITION_BY_DAY_SQL = "SELECT *, CAST(event_time AS DATE) AS event_date FROM critical_vitals"
+
+POINT_IDS_ORDINAL_SQL = """
+SELECT row_number() OVER (ORDER BY event_time NULLS LAST, observation_id NULLS LAST, loinc_code, metric_value) AS id,
+       observation_id, loinc_code, metric_value, event_time
+FROM critical_vitals
+"""
+
+POINT_IDS_CONTENT_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM critical_vitals),
+h AS (SELECT *, md5(coalesce(observation_id, '') || '|' || coalesce(loinc_code, '') || '|'
+                    || coalesce(CAST(metric_value AS VARCHAR), '') || '|' || coalesce({_TIME_TEXT}, '')) AS m FROM d)
+SELECT substr(m, 1, 8) || '-' || substr(m, 9, 4) || '-' || substr(m, 13, 4) || '-' || substr(m, 17, 4) || '-'
+       || substr(m, 21, 12) AS id, observation_id, loinc_code, metric_value, event_time
+FROM h
+"""
+
+ORPHAN_POINTS_SQL = """
+SELECT id, payload.observation_id AS observation_id, payload.anomaly_type AS anomaly_type
+FROM anomaly_points
+WHERE payload IS NULL OR payload.observation_id IS NULL
+   OR payload.observation_id NOT IN (SELECT observation_id FROM critical_vitals WHERE observation_id IS NOT NULL)
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.schemas import POINT_DDL, VECTOR_DIM
-from obsflow.sources.tables import ensure_table, publish_version
+from obsflow.sources.tables import ensure_table, switch_version, write_version
 
 _PREFIX = "obsflow."
 
@@ -57,22 +57,29 @@ def ensure_collection(
 
 
 def check_points(points: DataFrame, dim: int) -> None:
-    """Refuse a batch with repeated ids or vectors of another dimension."""
-    repeated = points.groupBy("id").count().filter(F.col("count") > 1)
-    if not repeated.isEmpty():
-        raise ValueError("points batch repeats an id")
-    wrong = points.filter(F.col("vector").isNull() | (F.size("vector") != F.lit(dim)))
-    if not wrong.isEmpty():
-        raise ValueError(f"points batch has vectors whose length is not {dim}")
+    """Refuse points with repeated ids or vectors of another dimension (one
+    aggregate pass)."""
+    bad = points.groupBy("id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.when(F.col("vector").isNull() | (F.size("vector") != F.lit(dim)), 1).otherwise(0)).alias("wrong"),
+    ).filter((F.col("n") > 1) | (F.col("wrong") == 1))
+    if not bad.isEmpty():
+        raise ValueError(f"points repeat an id or have vectors whose length is not {dim}")
 
 
 def upsert_points(
     spark: SparkSession, points: DataFrame, name: str, root: str, provider: str = "parquet"
 ) -> None:
-    """Insert new ids, replace matching ids whole, keep the rest."""
+    """Insert new ids, replace matching ids whole, keep the rest.
+
+    The merged collection is written to a new version folder first and
+    checked there (ids unique, dimension right), so the points are computed
+    once; only a valid version is switched in, and a failed check leaves the
+    table as it was.
+    """
     dim = int(collection_settings(spark, name)["dimension"])
-    check_points(points, dim)
     if provider in ("iceberg", "delta"):
+        check_points(points, dim)
         points.createOrReplaceTempView("_obsflow_upsert")
         spark.sql(
             f"MERGE INTO {name} t USING _obsflow_upsert s ON t.id = s.id "
@@ -81,9 +88,9 @@ def upsert_points(
         return
     current = spark.table(name)
     kept = current.join(points.select("id"), "id", "left_anti")
-    # The new version is materialised before the table is repointed; the plan
-    # reads only the previous version's files.
-    publish_version(kept.unionByName(points.select(*current.columns)), name, root)
+    version = write_version(kept.unionByName(points.select(*current.columns)), root)
+    check_points(spark.read.parquet(version), dim)
+    switch_version(spark, name, version)
 
 
 def upsert_to_store(points: DataFrame, client_factory, batch_size: int = 256) -> None:

@@ -82,18 +82,28 @@ def register_table(spark: SparkSession, name: str, ddl: str, location: str) -> N
     ensure_table(spark, name, ddl, location)
 
 
-def publish_version(df: DataFrame, name: str, root: str, partition_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` as a new version folder under ``root`` and switch the table
-    to it. The previous version's files are neither read-modified nor
-    overwritten; the caller must not pass a plan that reads the new folder."""
-    spark = df.sparkSession
+def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` to a new version folder under ``root``; readers do not see
+    it until :func:`switch_version`."""
     version = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(version)
+    return version
+
+
+def switch_version(spark: SparkSession, name: str, version: str) -> None:
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
     spark.catalog.refreshTable(name)
+
+
+def publish_version(df: DataFrame, name: str, root: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as a new version folder under ``root`` and switch the table
+    to it. The previous version's files are neither read-modified nor
+    overwritten; the caller must not pass a plan that reads the new folder."""
+    version = write_version(df, root, partition_by)
+    switch_version(df.sparkSession, name, version)
     return version
 
 

@@ -93,3 +93,28 @@ def test_published_messages_parse_back(spark, sf001):
     docs = [json.loads(m.value) for m in msgs.limit(200).collect()]
     assert all(d["resourceType"] == "Observation" and d["subject"]["reference"].startswith("Patient/") for d in docs)
     assert all(d["effectiveDateTime"].endswith("+00:00") for d in docs if "effectiveDateTime" in d)
+
+
+def test_near_duplicate_groups_match_union_find(spark, sf001):
+    got = {r.id: (r.group_id, r.group_size) for r in collection.near_duplicate_point_groups(spark, sf001).collect()}
+    ids, x = _searchable(spark, sf001)
+    parent = {int(i): int(i) for i in ids}
+
+    def find(a):
+        while parent[a] != a:
+            parent[a] = parent[parent[a]]
+            a = parent[a]
+        return a
+
+    sims = x @ x.T
+    for i in range(len(ids)):
+        for j in range(i + 1, len(ids)):
+            if sims[i, j] >= 0.999:
+                a, b = find(int(ids[i])), find(int(ids[j]))
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+    groups = {}
+    for i in ids:
+        groups.setdefault(find(int(i)), []).append(int(i))
+    want = {m: (min(g), len(g)) for g in groups.values() if len(g) >= 2 for m in g}
+    assert got == want

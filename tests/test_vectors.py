@@ -1,7 +1,6 @@
 """Sentences, the hashing encoder, point ids, the collection and search."""
 
 import hashlib
-import math
 import re
 from datetime import datetime, timezone
 

@@ -30,26 +30,32 @@ def _anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of anomaly rows; vectorising stops before writing when it is zero."""
     return ops.count_anomalies(_anomalies(spark, folder))
 
 
 def label_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each anomaly row with its anomaly type and metric name."""
     return _label(_anomalies(spark, folder))
 
 
 def anomaly_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """Each anomaly row with the clinical sentence that is embedded."""
     return ops.anomaly_sentences(_anomalies(spark, folder))
 
 
 def anomaly_table_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: repeats, missing times and ids, reused ids, whole-second times."""
     return ops.quality_report(_anomalies(spark, folder))
 
 
 def repeated_observation_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Observation ids naming two or more distinct anomaly rows."""
     return ops.repeated_observation_ids(_anomalies(spark, folder))
 
 
 def daily_anomaly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and anomaly type: count, value range and distinct observations."""
     return ops.daily_summary(_anomalies(spark, folder))
 
 
@@ -74,14 +80,17 @@ def partition_anomalies_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def point_ids_ordinal(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordinal point ids 1..N in time order, independent of partitioning."""
     return assign_ordinal_ids(_anomalies(spark, folder)).select("id", *READING_COLUMNS)
 
 
 def point_ids_content(spark: SparkSession, folder: str) -> DataFrame:
+    """Content-derived point ids (MD5 as a UUID) for each distinct anomaly row."""
     return assign_content_ids(_anomalies(spark, folder))
 
 
 def hashed_sentence_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-zero entries of each anomaly sentence's hashed vector, by ordinal id."""
     return hashed_sentence_entries(_anomalies(spark, folder))
 
 
@@ -107,6 +116,7 @@ def text_search_hashed_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Points whose payload names no observation of the anomaly table."""
     return _orphans(load(spark, folder, "anomaly_points"), _anomalies(spark, folder))
 
 

@@ -23,10 +23,12 @@ def flatten_all_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tachycardia_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Heart-rate messages at or above 110 (999 included), with patient and topic position."""
     return ops.tachycardia_readings(_topic(spark, folder))
 
 
 def hypoxemia_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """SpO2 messages at or below 89 (0 and -1 included), with patient and topic position."""
     return ops.hypoxemia_readings(_topic(spark, folder))
 
 
@@ -43,18 +45,22 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_message_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Producer retries: the same key and value bytes at two or more offsets."""
     return ops.duplicate_messages(_topic(spark, folder))
 
 
 def late_message_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages that reached the broker more than a minute after their observation time."""
     return ops.late_messages(_topic(spark, folder))
 
 
 def partition_backlog_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: count, offset and broker-time range, null keys and values."""
     return ops.partition_backlog(_topic(spark, folder))
 
 
 def anomalies_per_patient(spark: SparkSession, folder: str) -> DataFrame:
+    """Per patient key: all messages and those passing each alert rule."""
     return ops.anomalies_per_patient(_topic(spark, folder))
 
 

@@ -19,70 +19,87 @@ def _readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def detect_reading_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Critical flat readings with their patient; repeats and rows with null ids stay."""
     return ops.detect_reading_anomalies(_readings(spark, folder))
 
 
 def rules_driven_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Critical readings by the active rules of the alert-rule table, one row per rule tripped."""
     return ops.rules_driven_detection(_readings(spark, folder), load(spark, folder, "alert_rules"))
 
 
 def patient_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Monitoring sessions per patient, split by more than five minutes without readings."""
     return ts.patient_sessions(_readings(spark, folder), gap_seconds=300.0)
 
 
 def monitoring_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every gap over five minutes between a patient's consecutive reading times."""
     return ts.monitoring_gaps(_readings(spark, folder), gap_seconds=300.0)
 
 
 def rolling_heart_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Each heart-rate reading with the patient's mean and count over the preceding minute."""
     return ts.rolling_heart_rate(_readings(spark, folder), window_seconds=60.0)
 
 
 def sustained_tachycardia(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of three or more consecutive heart-rate readings at or above 110."""
     return ts.sustained_runs(_readings(spark, folder), min_length=3, threshold=110)
 
 
 def paired_patient_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each HR reading paired with the next SpO2 within 500 ms, labelled CRITICAL or NORMAL."""
     return ts.patient_status(_readings(spark, folder), tolerance_seconds=PAIRING_TOLERANCE_SECONDS)
 
 
 def hr_spo2_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per patient, Pearson correlation of heart rate and the paired SpO2."""
     return ts.hr_spo2_correlation(paired_patient_status(spark, folder))
 
 
 def latest_vitals_per_patient(spark: SparkSession, folder: str) -> DataFrame:
+    """The ward's current state: each patient's latest heart rate and SpO2."""
     return ops.latest_vitals(_readings(spark, folder))
 
 
 def first_anomaly_per_patient(spark: SparkSession, folder: str) -> DataFrame:
+    """Each patient's earliest critical reading."""
     return ops.first_anomaly(_readings(spark, folder))
 
 
 def hourly_vitals_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per patient and UTC hour: HR count, mean and maximum; SpO2 count, mean and minimum."""
     return ops.hourly_vitals(_readings(spark, folder))
 
 
 def heart_rate_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile heart rate per patient."""
     return ops.heart_rate_percentiles(_readings(spark, folder))
 
 
 def distinct_patients_per_day_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct patients per UTC day (HyperLogLog++)."""
     return ops.distinct_patients_per_day(_readings(spark, folder))
 
 
 def top_patients_by_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten patients with the most critical readings."""
     return ops.top_patients_by_anomalies(_readings(spark, folder), n=10)
 
 
 def value_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings per code and value, showing threshold edges and sensor junk."""
     return ops.value_histogram(_readings(spark, folder))
 
 
 def late_reading_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per patient, readings stored over a minute after measurement and the worst delay."""
     return ops.late_readings(_readings(spark, folder))
 
 
 def anomaly_rate_by_patient_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each patient's daily HR and SpO2 readings that are critical."""
     return ops.anomaly_rate_by_day(_readings(spark, folder))
 
 

@@ -66,9 +66,9 @@ def stream_dedup_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """First occurrences of the anomaly stream, appended to a folder."""
     root = run_root(spark, "stream-dedup")
     anomalies = _stream_of(spark, folder, "critical_vitals", ANOMALY_SCHEMA)
-    query = jobs.start_append(jobs.deduplicated(anomalies), f"{root}/out", f"{root}/checkpoint", available_now=True)
+    query = jobs.start_dedup(anomalies, f"{root}/out", f"{root}/checkpoint", available_now=True)
     query.awaitTermination()
-    return spark.read.schema(ANOMALY_SCHEMA).parquet(f"{root}/out")
+    return spark.read.parquet(f"{root}/out").select(*ANOMALY_SCHEMA.fieldNames())
 
 
 def stream_publish_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,6 +72,38 @@ def deduplicated(anomalies: DataFrame) -> DataFrame:
     return anomalies.select(*READING_COLUMNS).dropDuplicates(list(READING_COLUMNS))
 
 
+def start_dedup(
+    anomalies: DataFrame,
+    path: str,
+    checkpoint: str,
+    available_now: bool = False,
+    processing_time: str = "5 seconds",
+) -> StreamingQuery:
+    """Write each first occurrence of an anomaly row once, to
+    ``<path>/batch=<n>/``.
+
+    The seen rows are the groups of a streaming aggregate, so copies are
+    combined map-side before the shuffle (a row repeated many times in a
+    micro-batch sends one row per task, not every copy). Each group keeps the
+    batch times it was first and last seen; a micro-batch's new rows are the
+    updated groups whose two times are equal. A re-run micro-batch rewrites
+    its own folder with the same rows.
+    """
+    seen = (
+        anomalies.select(*READING_COLUMNS)
+        .withColumn("_at", F.current_timestamp())
+        .groupBy(*READING_COLUMNS)
+        .agg(F.min("_at").alias("_first"), F.max("_at").alias("_last"))
+    )
+
+    def write_new(batch: DataFrame, epoch_id: int) -> None:
+        new = batch.filter(F.col("_first") == F.col("_last")).select(*READING_COLUMNS)
+        new.write.mode("overwrite").parquet(f"{path}/batch={epoch_id}")
+
+    writer = seen.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, processing_time).foreachBatch(write_new).start()
+
+
 def start_append(
     stream: DataFrame,
     path: str,

@@ -101,11 +101,16 @@ def test_stream_dedup_keeps_first_occurrences(spark):
     spark.createDataFrame(a, ANOMALY_SCHEMA).coalesce(1).write.parquet(f"{root}/in")
     spark.createDataFrame(b, ANOMALY_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/in")
     stream = read_message_stream(spark, TopicSource(path=f"{root}/in", schema=ANOMALY_SCHEMA, options={"maxFilesPerTrigger": "1"}))
-    q = jobs.start_append(jobs.deduplicated(stream), f"{root}/out", f"{root}/ckpt", available_now=True)
+    q = jobs.start_dedup(stream, f"{root}/out", f"{root}/ckpt", available_now=True)
     q.awaitTermination()
-    out = spark.read.schema(ANOMALY_SCHEMA).parquet(f"{root}/out")
+    out = spark.read.parquet(f"{root}/out").select(*ANOMALY_SCHEMA.fieldNames())
     assert out.count() == 3
     assert out.filter(F.col("observation_id").isNull()).count() == 1
+    # A restart with input it has already seen adds nothing.
+    spark.createDataFrame(a, ANOMALY_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/in")
+    stream = read_message_stream(spark, TopicSource(path=f"{root}/in", schema=ANOMALY_SCHEMA, options={"maxFilesPerTrigger": "1"}))
+    jobs.start_dedup(stream, f"{root}/out", f"{root}/ckpt", available_now=True).awaitTermination()
+    assert spark.read.parquet(f"{root}/out").count() == 3
 
 
 def test_paired_status_stream_equals_batch(spark):

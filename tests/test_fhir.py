@@ -1,7 +1,7 @@
 """Parsing, gating and encoding of FHIR Observation messages."""
 
 import json
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,3 +144,34 @@ def test_ingest_plan_has_no_shuffle_or_python(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan
     assert plan.count("from_json") == 1
+
+
+def test_publish_keeps_patients_in_one_partition_in_time_order(spark, tmp_path):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+
+    from obsflow.plans.pipelines import publish_readings
+    from obsflow.sources.messages import TopicSource
+
+    rows = []
+    for i in range(300):
+        patient = "PAT-0417" if i % 3 else f"PAT-{i % 7}"  # one hot patient
+        code = "8867-4" if i % 2 else "59408-5"
+        rows.append((patient, f"o-{i}", code, 60 + i % 50, datetime(2026, 3, 2, tzinfo=timezone.utc) + timedelta(seconds=299 - i)))
+    readings = spark.createDataFrame(rows, "patient_id string, observation_id string, loinc_code string, metric_value int, event_time timestamp")
+    out = str(tmp_path / "topic")
+    publish_readings(readings.repartition(5), TopicSource(path=out), partitions=4)
+    seen = {}
+    for part_dir in sorted(glob.glob(os.path.join(out, "partition=*"))):
+        last = {}
+        for f in sorted(glob.glob(os.path.join(part_dir, "*.parquet"))):
+            for key, value in zip(*[pq.read_table(f).column(c).to_pylist() for c in ("key", "value")]):
+                seen.setdefault(key, set()).add(part_dir)
+                t = json.loads(value)["effectiveDateTime"]
+                assert t >= last.get(key, ""), (key, t)
+                last[key] = t
+    assert all(len(dirs) == 1 for dirs in seen.values())
+    assert sum(1 for _ in seen) == 8
+

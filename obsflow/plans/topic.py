@@ -72,3 +72,42 @@ def ingest_vitals_batch(spark: SparkSession, folder: str) -> DataFrame:
     source = TopicSource(path=f"{folder}/{TOPIC}.parquet")
     ingest_batch(spark, source, table, location=f"{root}/table")
     return spark.table(table)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views, session zone UTC).
+# --------------------------------------------------------------------------
+
+PARTITION_BACKLOG_SQL = """
+SELECT "partition", count(*) AS messages, min("offset") AS min_offset, max("offset") AS max_offset,
+       min("timestamp") AS first_time, max("timestamp") AS last_time,
+       count(*) FILTER (WHERE "key" IS NULL) AS null_keys, count(*) FILTER (WHERE "value" IS NULL) AS null_values
+FROM vital_messages GROUP BY "partition"
+"""
+
+DUPLICATE_MESSAGES_SQL = """
+SELECT decode("key") AS patient_id, decode("value") AS payload, count(*) AS copies,
+       min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM vital_messages WHERE "value" IS NOT NULL
+GROUP BY "key", "value" HAVING count(*) >= 2
+"""
+
+# The first coding's code and the value only when it is a JSON integer within
+# 32 bits; text that is not a JSON object yields nulls.
+_PARSED = """
+parsed AS (
+  SELECT decode("key") AS patient_id, j,
+         CASE WHEN json_type(j) = 'OBJECT' THEN json_extract_string(j, '$.code.coding[0].code') END AS code,
+         CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.valueQuantity.value') IN ('BIGINT', 'UBIGINT')
+               AND TRY_CAST(json_extract_string(j, '$.valueQuantity.value') AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+              THEN CAST(json_extract_string(j, '$.valueQuantity.value') AS INTEGER) END AS v
+  FROM (SELECT "key", CASE WHEN json_valid(decode("value")) THEN decode("value") END AS j
+        FROM vital_messages))"""
+
+ANOMALIES_PER_PATIENT_SQL = f"""
+WITH {_PARSED}
+SELECT patient_id, count(*) AS messages,
+       count(*) FILTER (WHERE code = '8867-4' AND v >= 110) AS tachycardia,
+       count(*) FILTER (WHERE code = '59408-5' AND v <= 89) AS hypoxemia
+FROM parsed GROUP BY patient_id
+"""

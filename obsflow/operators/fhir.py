@@ -37,17 +37,19 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
 def parse_observations(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse ``json_payload`` into the struct column ``parsed``.
 
+    Only text that is a complete JSON object is parsed: for a document cut
+    off part-way, ``from_json`` would return the fields read before the cut,
+    so such a message could pass the gate with a truncated reading.
+    ``json_object_keys`` is null for anything but a valid object.
+
     The parse sits inside a one-element ``explode`` so that later projections
     and filters refer to one parsed value; written as a plain projection,
     predicate pushdown would copy ``from_json`` into every predicate and parse
     each document several times.
     """
-    return decoded.select(
-        *keep,
-        F.explode(F.array(F.from_json(F.col("json_payload"), OBSERVATION_READ_SCHEMA))).alias(
-            "parsed"
-        ),
-    )
+    text = F.col("json_payload")
+    parsed = F.when(F.json_object_keys(text).isNotNull(), F.from_json(text, OBSERVATION_READ_SCHEMA))
+    return decoded.select(*keep, F.explode(F.array(parsed)).alias("parsed"))
 
 
 def flatten_observations(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -111,3 +111,54 @@ SELECT patient_id, count(*) AS messages,
        count(*) FILTER (WHERE code = '59408-5' AND v <= 89) AS hypoxemia
 FROM parsed GROUP BY patient_id
 """
+
+# Parsed id and time as well: a year-month is its first instant, text without
+# an offset is UTC, unreadable text is null.
+_FLAT = """
+flat AS (
+  SELECT "partition", "offset", decode("key") AS patient_id, "timestamp" AS broker_time, "value" AS raw,
+         CASE WHEN json_type(j) = 'OBJECT' THEN json_extract_string(j, '$.id') END AS observation_id,
+         CASE WHEN json_type(j) = 'OBJECT' THEN json_extract_string(j, '$.code.coding[0].code') END AS code,
+         CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.valueQuantity.value') IN ('BIGINT', 'UBIGINT')
+               AND TRY_CAST(json_extract_string(j, '$.valueQuantity.value') AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+              THEN CAST(json_extract_string(j, '$.valueQuantity.value') AS INTEGER) END AS v,
+         CASE WHEN json_type(j) = 'OBJECT' THEN json_extract_string(j, '$.effectiveDateTime') END AS t_text
+  FROM (SELECT *, CASE WHEN json_valid(decode("value")) THEN decode("value") END AS j FROM vital_messages)),
+timed AS (
+  SELECT *, CASE WHEN regexp_full_match(t_text, '[0-9]{4}-[0-9]{2}') THEN TRY_CAST(t_text || '-01' AS TIMESTAMPTZ)
+                 ELSE TRY_CAST(t_text AS TIMESTAMPTZ) END AS event_time
+  FROM flat)"""
+
+TACHYCARDIA_READINGS_SQL = f"""
+WITH {_FLAT}
+SELECT "partition", "offset", patient_id, observation_id, v AS metric_value, event_time
+FROM timed WHERE code = '8867-4' AND v >= 110
+"""
+
+HYPOXEMIA_READINGS_SQL = f"""
+WITH {_FLAT}
+SELECT "partition", "offset", patient_id, observation_id, v AS metric_value, event_time
+FROM timed WHERE code = '59408-5' AND v <= 89
+"""
+
+FLATTEN_ALL_SQL = f"""
+WITH {_FLAT}
+SELECT "partition", "offset", patient_id, observation_id, code AS loinc_code, v AS metric_value, event_time FROM timed
+"""
+
+LATE_MESSAGES_SQL = f"""
+WITH {_FLAT}
+SELECT "partition", "offset", patient_id, observation_id, event_time, broker_time,
+       (epoch_us(broker_time) - epoch_us(event_time)) / 1e6 AS lateness_seconds
+FROM timed WHERE event_time IS NOT NULL AND epoch_us(broker_time) - epoch_us(event_time) > 60000000
+"""
+
+QUARANTINE_SQL = f"""
+WITH {_FLAT}
+SELECT "partition", "offset", patient_id,
+       CASE WHEN observation_id IS NULL AND code IS NULL AND v IS NULL AND event_time IS NULL THEN 'unparsed'
+            WHEN code IS NULL THEN 'no_code' WHEN v IS NULL THEN 'no_value'
+            WHEN observation_id IS NULL THEN 'no_id' ELSE 'bad_time' END AS reason,
+       raw AS value
+FROM timed WHERE observation_id IS NULL OR code IS NULL OR v IS NULL OR event_time IS NULL
+"""

@@ -51,6 +51,8 @@ CASES = [
     ("bad time", _change(effectiveDateTime="nope"), ("hr-1", "8867-4", 145, False), True),
     ("numeric id", _change(id=7), ("7", "8867-4", 145, True), True),
     ("cut off", json.dumps(BASE)[:40], (None, None, None, False), False),
+    # Cut off after the value: everything before the cut would parse.
+    ("cut off late", json.dumps(BASE)[:-2], (None, None, None, False), False),
     ("array", "[" + json.dumps(BASE) + "]", (None, None, None, False), False),
     ("empty", "", (None, None, None, False), False),
     ("object", "{}", (None, None, None, False), False),

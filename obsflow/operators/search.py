@@ -124,12 +124,14 @@ def _rank(candidates: DataFrame, group: str, item: str, limit_col: str | None =
 
 
 def _query_chunks(runnable: DataFrame) -> list[list]:
-    n = runnable.count()
-    if n == 0:
+    """Request sets of at most ``MAX_QUERIES_PER_PASS`` rows (by a bounded
+    fetch; a larger set is split by a hash of the request id)."""
+    head = runnable.limit(MAX_QUERIES_PER_PASS + 1).collect()
+    if not head:
         return []
-    if n <= MAX_QUERIES_PER_PASS:
-        return [runnable.collect()]
-    chunks = math.ceil(n / MAX_QUERIES_PER_PASS)
+    if len(head) <= MAX_QUERIES_PER_PASS:
+        return [head]
+    chunks = math.ceil(runnable.count() / MAX_QUERIES_PER_PASS)
     keyed = runnable.withColumn("_chunk", F.pmod(F.xxhash64("query_id"), F.lit(chunks)))
     return [keyed.filter(F.col("_chunk") == c).drop("_chunk").collect() for c in range(chunks)]
 

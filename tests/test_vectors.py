@@ -192,3 +192,18 @@ def test_validate_points(spark):
     got = {r.id: r.reason for r in validate_points(df).collect()}
     assert got == {2: "no_vector", 3: "wrong_dimension", 4: "bad_value", 5: "zero_vector", 6: "not_unit",
                    7: "no_payload", 8: "no_context", 9: "context_mismatch"}
+
+
+def test_top_k_in_several_passes_equals_one_pass(spark, monkeypatch):
+    import obsflow.operators.search as search
+
+    dim = 8
+    points = _points(spark, _random_unit(40, dim, 5))
+    q = _random_unit(7, dim, 6)
+    queries = spark.createDataFrame(
+        [(i, [float(x) for x in q[i]], 1 + i % 4) for i in range(7)], "query_id bigint, vector array<float>, top_k int"
+    )
+    one = sorted(tuple(r) for r in top_k_search(spark, points, queries, dim).collect())
+    monkeypatch.setattr(search, "MAX_QUERIES_PER_PASS", 2)
+    several = sorted(tuple(r) for r in top_k_search(spark, points, queries, dim).collect())
+    assert several == one and len(one) == sum(1 + i % 4 for i in range(7))

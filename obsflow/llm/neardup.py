@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.llm.shingles import mix64, shingle_set
@@ -223,3 +223,21 @@ def near_copy_groups(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame
     return sketches.select("doc_id", "n_shingles", "name").join(rep, "name", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
+
+
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """The documents with one of each near-copy group, the one with the
+    smallest id, and all their columns.
+
+    Documents without words are linked with nothing and stay. Of several rows
+    with one id, the row with the least text stays; rows with a null id stay.
+    """
+    groups = near_copy_groups(docs)
+    copies = groups.filter("doc_id != component_id").select("doc_id").distinct()
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = _saved(groups.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id").select(docs.columns)
+    first = once.withColumn("_row", F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))).filter("_row = 1").drop("_row")
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(first)

@@ -71,6 +71,35 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.concatenate(parts)
 
 
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[np.r_[65:91, 97:123, 128:256]] = True
+
+
+def prefix_hashes(text: str | None, lengths: tuple[int, ...]) -> tuple[np.ndarray, int, int]:
+    """Hashes of the first bytes of every word, a run of letters, for each of
+    the lengths; with the number of bytes in words and in the text."""
+    data = (text or "").lower().encode("utf-8", "surrogatepass")
+    found, inside = [], 0
+    at = 0
+    while at < len(data):
+        end = min(at + _SEGMENT, len(data))
+        while end < len(data) and _LETTER[data[end]]:
+            end += 1
+        raw = np.frombuffer(data, dtype=np.uint8, count=end - at, offset=at)
+        letter = _LETTER[raw]
+        edges = np.flatnonzero(np.diff(letter.view(np.int8), prepend=0, append=0))
+        starts, sizes = edges[::2], edges[1::2] - edges[::2]
+        inside += int(sizes.sum())
+        value = np.zeros(len(starts), dtype=np.uint64)
+        for k in range(max(lengths)):
+            here = sizes > k
+            value[here] += _BYTE[raw[starts[here] + k]] * _power_table(_BASE, k + 1)[k]
+            if k + 1 in lengths:
+                found.append(mix64(value + np.uint64(k + 1)))
+        at = end
+    return np.concatenate(found) if found else np.empty(0, dtype=np.uint64), inside, len(data)
+
+
 def shingle_hashes(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     """Hashes of all runs of ``size`` words, in order, repeats included."""
     if not len(words):

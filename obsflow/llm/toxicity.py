@@ -108,10 +108,14 @@ def chain_probabilities(models: list[LinearModel], words: list[Words], dense: np
     return dense[:, dense.shape[1] - len(models) :]
 
 
+_PACKED = {"words": np.int32, "rates": np.float32, "dense": np.float64}  # how features travel to the driver
+
+
 def _featurised(batches):
     for batch in batches:
-        words, rates, dense = zip(*map(text_features, batch["text"])) if len(batch) else ((), (), ())
-        yield batch.drop(columns="text").assign(words=words, rates=rates, dense=dense)
+        found = [text_features(text) for text in batch["text"]]
+        packed = {name: [np.asarray(f[i], dtype=kind).tobytes() for f in found] for i, (name, kind) in enumerate(_PACKED.items())}
+        yield batch.drop(columns="text").assign(**packed)
 
 
 def train_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], training_rows: int = TRAINING_ROWS) -> list[LinearModel]:
@@ -122,13 +126,13 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...],
     usable = labels.select("doc_id", *(F.col(c).cast("double") for c in categories)).na.drop().dropDuplicates(["doc_id"])
     share = min(1.0, training_rows / max(usable.count(), 1))
     sample = usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    schema = "doc_id bigint, " + "".join(f"{c} double, " for c in categories) + "words array<int>, rates array<float>, dense array<double>"
+    schema = "doc_id bigint, " + "".join(f"{c} double, " for c in categories) + "words binary, rates binary, dense binary"
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").mapInPandas(_featurised, schema).toPandas()
     rows = rows.sort_values("doc_id", kind="stable")
     if rows.empty:
         return [LinearModel(np.empty(0, np.int32), np.zeros(4 + k)) for k in range(len(categories))]
-    words = [(np.asarray(w, dtype=np.int32), np.asarray(r, dtype=np.float32)) for w, r in zip(rows["words"], rows["rates"])]
-    return fit_chain(words, np.stack(rows["dense"]), rows[list(categories)].to_numpy())
+    words, rates, dense = ([np.frombuffer(x, dtype=kind) for x in rows[name]] for name, kind in _PACKED.items())
+    return fit_chain(list(zip(words, rates)), np.stack(dense), rows[list(categories)].to_numpy())
 
 
 def _classifier(models: list[LinearModel]):

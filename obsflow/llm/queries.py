@@ -3,9 +3,11 @@ the folder, and reads ``documents.parquet`` and what else it needs there."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from obsflow.llm import decontamination, mixing, neardup, sharding, toxicity
+from obsflow.llm import decontamination, lzprint, mixing, neardup, sharding, tokenfiles, toxicity
 from obsflow.session import read_table
 
 
@@ -32,3 +34,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def shard_map(spark: SparkSession, folder: str) -> DataFrame:
     """A shard and slot for each document, along a curve through its metadata."""
     return sharding.shard_map(read_table(spark, folder, "documents"))
+
+
+def compression_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints by phrases, and how much of them an edit of half the text leaves."""
+    return lzprint.compression_fingerprints(read_table(spark, folder, "documents"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token ids to seekable files, and list what the files hold."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return tokenfiles.encode_corpus(read_table(spark, folder, "documents"), tokenizer)

@@ -7,7 +7,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obsflow.llm import decontamination, lzprint, mixing, neardup, sharding, tokenfiles, toxicity
+from obsflow.llm import (
+    decontamination,
+    linededup,
+    lzprint,
+    mixing,
+    neardup,
+    personaldata,
+    secretscan,
+    sharding,
+    tokenfiles,
+    toxicity,
+)
 from obsflow.session import read_table
 
 
@@ -45,3 +56,18 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token ids to seekable files, and list what the files hold."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return tokenfiles.encode_corpus(read_table(spark, folder, "documents"), tokenizer)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds addresses, card and phone numbers."""
+    return personaldata.personal_data(read_table(spark, folder, "documents"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, keys and other secrets."""
+    return secretscan.secrets(read_table(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Which lines of each document repeat earlier ones, give or take one character."""
+    return linededup.repeated_lines(read_table(spark, folder, "documents"))

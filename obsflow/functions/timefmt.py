@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 def parse_event_time(text: Column) -> Column:
     """ISO-8601 text to an instant. ``Z`` or an offset gives that instant, no
     offset is read as UTC, ``2026-03`` is its first instant and unreadable text
-    is null; ``try_to_timestamp`` never throws, so one bad message cannot stop a
+    is null, and so is a clock time without a date, which would otherwise be
+    today's. ``try_to_timestamp`` never throws, so one bad message cannot stop a
     stream under ANSI mode."""
-    return F.try_to_timestamp(text)
+    return F.when(text.rlike(r"^\s*[0-9]{4}"), F.try_to_timestamp(text))
 
 
 def _micro_text(ts: Column, pattern: str) -> Column:

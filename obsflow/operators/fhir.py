@@ -37,10 +37,12 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
 def parse_observations(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse ``json_payload`` into the struct column ``parsed``.
 
-    Only text that is a complete JSON object is parsed: for a document cut
+    Only text that is one complete JSON object is parsed: for a document cut
     off part-way, ``from_json`` would return the fields read before the cut,
-    so such a message could pass the gate with a truncated reading.
-    ``json_object_keys`` is null for anything but a valid object.
+    and it would not look past the first of several objects, so such a message
+    could pass the gate. In brackets, one object is an array of one element,
+    while anything else is another length or no JSON. Names and texts must
+    stand in double quotes.
 
     The parse sits inside a one-element ``explode`` so that later projections
     and filters refer to one parsed value; written as a plain projection,
@@ -48,7 +50,8 @@ def parse_observations(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     each document several times.
     """
     text = F.col("json_payload")
-    parsed = F.when(F.json_object_keys(text).isNotNull(), F.from_json(text, OBSERVATION_READ_SCHEMA))
+    one_object = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$") & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    parsed = F.when(one_object, F.from_json(text, OBSERVATION_READ_SCHEMA, {"allowSingleQuotes": "false"}))
     return decoded.select(*keep, F.explode(F.array(parsed)).alias("parsed"))
 
 

@@ -271,7 +271,7 @@ def similar_pairs(points: DataFrame, threshold: float = 0.999, dim: int = VECTOR
     return pairs.withColumn("score", F.round("score", 6))
 
 
-def connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every vertex of an undirected edge list ``(src, dst)`` with the
     smallest vertex id of its component.
 
@@ -291,9 +291,7 @@ def connected_components(edges: DataFrame, max_rounds: int | None = None) -> Dat
         .withColumn("label", F.col("v"))
         .checkpoint(eager=True)
     )
-    rounds = 0
     while True:
-        rounds += 1
         offered = both.join(labels, both.src == labels.v).select(F.col("dst").alias("v"), "label")
         merged = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label"))
         jumped = (
@@ -304,7 +302,7 @@ def connected_components(edges: DataFrame, max_rounds: int | None = None) -> Dat
         )
         changed = jumped.alias("n").join(labels.alias("o"), "v").filter(F.col("n.label") != F.col("o.label"))
         labels = jumped
-        if changed.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
+        if changed.isEmpty():
             return labels
 
 
@@ -352,12 +350,20 @@ def kmeans_clusters(points: DataFrame, k: int = 8, dim: int = VECTOR_DIM, seed:
     return model.transform(pts).select("id", F.col("cluster").cast("int").alias("cluster")), model
 
 
-def _probe_mask(centres: np.ndarray, nprobe: int):
+CANDIDATES_PER_RESULT = 20
+
+
+def _probe_mask(centres: np.ndarray, sizes: np.ndarray, nprobe: int, candidates: int):
+    """Each request's nearest cells: ``nprobe`` of them, and more until they
+    hold ``candidates`` points."""
+
     def probe(qmat: np.ndarray) -> np.ndarray:
         sims = qmat @ centres.T  # (queries, clusters)
-        order = np.argsort(-sims, axis=1, kind="stable")[:, :nprobe]
+        order = np.argsort(-sims, axis=1, kind="stable")
+        before = np.cumsum(sizes[order], axis=1) - sizes[order]
+        wanted = (np.arange(len(centres)) < nprobe) | (before < candidates)
         allowed = np.zeros_like(sims, dtype=bool)
-        np.put_along_axis(allowed, order, True, axis=1)
+        np.put_along_axis(allowed, order, wanted, axis=1)
         return allowed
 
     return probe
@@ -374,7 +380,8 @@ def ann_search(
 ) -> DataFrame:
     """Inverted-file search: points are clustered into ``nlist`` cells by
     spherical k-means, and each request scores only the points of its
-    ``nprobe`` nearest cells. Scores of returned points are exact; recall
+    ``nprobe`` nearest cells, or of as many as hold ``CANDIDATES_PER_RESULT``
+    points for each result wanted, so that no request comes up short. Scores of returned points are exact; recall
     depends on ``nprobe``. When the points are stored clustered by cell, the
     cell filter prunes whole files."""
     pts = searchable_points(points, dim)
@@ -388,4 +395,9 @@ def ann_search(
     assigned, model = kmeans_clusters(pts, k=nlist, dim=dim, seed=seed, max_iter=50)
     centres = _unit(np.array([c for c in model.clusterCenters()], dtype=np.float64))
     cells = pts.join(assigned, "id")
-    return top_k_search(spark, cells, queries, dim, probe=_probe_mask(centres, min(nprobe, len(centres))))
+    sizes = np.zeros(len(centres), dtype=np.int64)
+    for row in assigned.groupBy("cluster").count().collect():
+        sizes[row["cluster"]] = row["count"]
+    largest = runnable_queries(queries, dim).agg(F.max("top_k")).first()[0] or 1
+    probe = _probe_mask(centres, sizes, nprobe, CANDIDATES_PER_RESULT * min(largest, n))
+    return top_k_search(spark, cells, queries, dim, probe=probe)

@@ -220,9 +220,10 @@ def rolling_heart_rate(readings: DataFrame, window_seconds: float = 60.0) -> Dat
     """Mean and count of the patient's HR values in ``[t - window, t]`` for
     every HR reading (the reading itself and its repeats included).
 
-    Each reading is placed in its window-wide bucket as a target and copied
-    into the next bucket as a source only, so a range frame within
-    ``(patient, bucket)`` sees the whole look-back.
+    A running sum takes each value in at its time and out again just after the
+    window has passed it, so the work is linear however dense the readings are.
+    Sums run within ``(patient, bucket)``, a bucket being as wide as the window:
+    a reading enters its own bucket and the next one, and leaves in the next.
     """
     width = int(window_seconds * MICROS)
     hr = _code(readings, HEART_RATE_CODE).select(
@@ -233,15 +234,22 @@ def rolling_heart_rate(readings: DataFrame, window_seconds: float = 60.0) -> Dat
         _micros(F.col("event_time")).alias("t"),
     )
     hr = hr.withColumn("bucket", F.floor(F.col("t") / F.lit(width)))
-    both = hr.withColumn("target", F.lit(True)).unionByName(
-        hr.withColumn("bucket", F.col("bucket") + 1).withColumn("target", F.lit(False))
-    )
-    frame = Window.partitionBy("patient_id", "bucket").orderBy("t").rangeBetween(-width, 0)
+
+    def change(t, bucket, sign: int, target: bool):
+        return F.struct(
+            t.alias("t"), bucket.alias("bucket"), (sign * F.col("heart_rate")).cast("bigint").alias("value"),
+            F.lit(sign).alias("one"), F.lit(target).alias("target"),
+        )
+
+    t, bucket = F.col("t"), F.col("bucket")
+    changes = F.array(change(t, bucket, 1, True), change(t, bucket + 1, 1, False), change(t + width + 1, bucket + 1, -1, False))
+    events = hr.select("patient_id", "observation_id", "event_time", "heart_rate", F.explode(changes).alias("c")).select("*", "c.*")
+    so_far = Window.partitionBy("patient_id", "bucket").orderBy("t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        both.withColumn("avg_60s", F.avg("heart_rate").over(frame))
-        .withColumn("n_60s", F.count(F.lit(1)).over(frame))
+        events.withColumn("total", F.sum("value").over(so_far))
+        .withColumn("n_60s", F.sum("one").over(so_far))
         .filter(F.col("target"))
-        .select("patient_id", "observation_id", "event_time", "heart_rate", "avg_60s", "n_60s")
+        .select("patient_id", "observation_id", "event_time", "heart_rate", (F.col("total") / F.col("n_60s")).alias("avg_60s"), "n_60s")
     )
 
 

@@ -75,7 +75,7 @@ def partition_anomalies_by_day(spark: SparkSession, folder: str) -> DataFrame:
     the null-date partition) and return the new table."""
     root = run_root(spark, "by-day")
     name = f"{run_namespace()}.critical_vitals_by_day"
-    write_partitioned_table(ops.with_event_date(_anomalies(spark, folder)), name, f"{root}/table", ("event_date",))
+    write_partitioned_table(ops.with_event_date(_anomalies(spark, folder)), name, f"{root}/table", ("event_date",), ("event_time", "observation_id"))
     return spark.table(name)
 
 

@@ -69,16 +69,12 @@ def ship_library(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = f"{work_root(spark)}/obsflow-lib-{uuid.uuid4().hex[:8]}.zip"
-    if "://" in archive and not archive.startswith("file:"):
-        local = tempfile.mkdtemp(prefix="obsflow-lib-")
-        archive = os.path.join(local, "obsflow.zip")
-    archive_path = archive[len("file:"):] if archive.startswith("file:") else archive
-    with zipfile.ZipFile(archive_path, "w", zipfile.ZIP_DEFLATED) as z:
+    archive = os.path.join(tempfile.mkdtemp(prefix="obsflow-lib-"), "obsflow.zip")  # Spark sends it to the executors
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
         for folder, _, files in os.walk(package_dir):
             for f in files:
                 if f.endswith(".py"):
                     full = os.path.join(folder, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive_path)
+    sc.addPyFile(archive)
     _SHIPPED.add(app)

@@ -15,15 +15,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from obsflow.schemas import ANOMALY_DDL
+from obsflow.session import work_root
 
 
 def _namespace(name: str) -> str | None:
     return name.rsplit(".", 1)[0] if "." in name else None
 
 
-def ensure_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
-    loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}{loc}")
+def ensure_namespace(spark: SparkSession, namespace: str) -> None:
+    """Create the namespace if absent, with its folder under the work root: a
+    table's own location may be a folder that is only read."""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{work_root(spark)}/{namespace}.db'")
 
 
 def ensure_table(
@@ -38,7 +40,7 @@ def ensure_table(
     """``CREATE TABLE IF NOT EXISTS``; an existing table is left alone."""
     ns = _namespace(name)
     if ns:
-        ensure_namespace(spark, ns, f"{location.rsplit('/', 1)[0]}/{ns}.db" if location else None)
+        ensure_namespace(spark, ns)
     parts = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
     loc = f" LOCATION '{location}'" if location else ""
     props = ""
@@ -108,18 +110,19 @@ def publish_version(df: DataFrame, name: str, root: str, partition_by: tuple[str
 
 
 def write_partitioned_table(
-    df: DataFrame, name: str, location: str, partition_by: tuple[str, ...]
+    df: DataFrame, name: str, location: str, partition_by: tuple[str, ...], spread_by: tuple[str, ...] = ()
 ) -> None:
     """Create a table partitioned by ``partition_by`` (null values go to the
-    default partition) so range scans on it read only their partitions."""
+    default partition) so range scans on it read only their partitions.
+    ``spread_by`` names columns by which a large partition is split among
+    tasks."""
     ns = _namespace(name)
     if ns:
-        ensure_namespace(df.sparkSession, ns, f"{location.rsplit('/', 1)[0]}/{ns}.db")
-    # Range partitioning on the partition columns gives each task a few
-    # neighbouring partitions (and splits a large one), so each partition
-    # gets a few files rather than one per task.
+        ensure_namespace(df.sparkSession, ns)
+    # Range partitioning gives each task a few neighbouring partitions, so each
+    # partition gets a few files rather than one per task.
     (
-        df.repartitionByRange(*partition_by)
+        df.repartitionByRange(*partition_by, *spread_by)
         .write.mode("errorifexists")
         .format("parquet")
         .partitionBy(*partition_by)

@@ -134,13 +134,17 @@ def latest_vitals_state(readings: DataFrame) -> DataFrame:
 
 def run_batches(query_factory, batches: int, poll_seconds: float = 0.2, timeout_seconds: float = 600.0) -> StreamingQuery:
     """Start a query and stop it once ``batches`` micro-batches have
-    committed (or it finished on its own); used to drain part of a backlog."""
+    committed (or it finished on its own); used to drain part of a backlog.
+    Raises TimeoutError if they take longer than ``timeout_seconds``."""
     query = query_factory()
     deadline = time.time() + timeout_seconds
-    while query.isActive and time.time() < deadline:
+    while query.isActive:
         done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
         if len(done) >= batches:
             break
+        if time.time() > deadline:
+            query.stop()
+            raise TimeoutError(f"{batches} micro-batches took longer than {timeout_seconds} s")
         time.sleep(poll_seconds)
     query.stop()
     return query

@@ -20,7 +20,7 @@ from obsflow.rules import DEFAULT_RULES, detect_anomalies
 from obsflow.schemas import READING_COLUMNS
 from obsflow.sources.collection import ensure_collection, upsert_points
 from obsflow.sources.messages import TopicSource, publish_messages, read_message_stream, read_messages
-from obsflow.sources.tables import append_batch, ensure_anomaly_table
+from obsflow.sources.tables import append_batch, append_micro_batch, ensure_anomaly_table
 
 DEFAULT_TRIGGER = "5 seconds"
 
@@ -43,9 +43,10 @@ def start_ingest(
 ) -> StreamingQuery:
     """Start the streaming ingest into ``table``.
 
-    The table is created if absent. Each micro-batch is committed once: the
-    file sink's commit log and the checkpointed source offsets make a restart
-    resume with no loss and no repeats. Keep one checkpoint per table.
+    The table is created if absent. Each micro-batch is committed once, so a
+    restart on its checkpoint resumes with no loss and no repeats. Batch jobs
+    may append to the same table meanwhile, and it may be rewritten while the
+    stream is stopped. Keep one checkpoint per table.
     ``available_now`` processes everything present and stops (backfill);
     otherwise a micro-batch starts every ``processing_time``.
     """
@@ -56,7 +57,9 @@ def start_ingest(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.toTable(table)
+    if provider != "parquet":  # table formats with transactions of their own
+        return writer.toTable(table)
+    return writer.foreachBatch(append_micro_batch(spark, table, checkpoint)).start()
 
 
 def ingest_batch(

@@ -10,6 +10,8 @@ Iceberg or Delta catalog the same calls work through ``provider``.
 
 from __future__ import annotations
 
+import hashlib
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +38,10 @@ def ensure_table(
     provider: str = "parquet",
     partitioned_by: tuple[str, ...] = (),
     properties: dict[str, str] | None = None,
+    nested: bool = False,
 ) -> None:
-    """``CREATE TABLE IF NOT EXISTS``; an existing table is left alone."""
+    """``CREATE TABLE IF NOT EXISTS``; an existing table is left alone.
+    ``nested``: files in folders below the table's own count as well."""
     ns = _namespace(name)
     if ns:
         ensure_namespace(spark, ns)
@@ -46,14 +50,51 @@ def ensure_table(
     props = ""
     if properties:
         props = " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in properties.items()) + ")"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {provider}{parts}{loc}{props}")
+    options = " OPTIONS ('recursiveFileLookup' = 'true')" if nested else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {provider}{options}{parts}{loc}{props}")
 
 
 def ensure_anomaly_table(
     spark: SparkSession, name: str, location: str | None = None, provider: str = "parquet"
 ) -> None:
     """Namespace and unpartitioned anomaly table, created if absent."""
-    ensure_table(spark, name, ANOMALY_DDL, location, provider)
+    ensure_table(spark, name, ANOMALY_DDL, location, provider, nested=provider == "parquet")
+
+
+_STREAMED = re.compile(r"/streamed-([0-9a-f]{12})-([0-9]+)/")
+
+
+def _streamed_batches(spark: SparkSession, name: str) -> dict[str, int]:
+    """The last micro-batch of each stream whose rows are in the table: those
+    that rewrites have taken in, and those in folders of their own."""
+    last = {}
+    for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect():
+        if row["key"].startswith("streamed."):
+            last[row["key"].removeprefix("streamed.")] = int(row["value"])
+    for stream, batch in (m.groups() for m in map(_STREAMED.search, spark.table(name).inputFiles()) if m):
+        last[stream] = max(int(batch), last.get(stream, -1))
+    return last
+
+
+def append_micro_batch(spark: SparkSession, name: str, checkpoint: str):
+    """A ``foreachBatch`` function that appends to a table of nested files.
+
+    Each micro-batch has a folder of its own in the table, named for its
+    checkpoint and number, so one that runs again replaces its own rows. Batch
+    jobs can append to the same table. A rewrite notes which micro-batches it
+    has taken in, and those are not written again; stop the stream while it runs.
+    """
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+
+    def append(batch: DataFrame, number: int) -> None:
+        taken = spark.sql(f"SHOW TBLPROPERTIES {name}").filter(f"key = 'streamed.{stream}'").collect()
+        if taken and int(taken[0]["value"]) >= number:
+            return
+        folder = f"{table_location(spark, name).rstrip('/')}/streamed-{stream}-{number}"
+        batch.select(*spark_columns(spark, name)).write.mode("overwrite").parquet(folder)
+        spark.catalog.refreshTable(name)  # in the session that reads the table, not the stream's own copy of it
+
+    return append
 
 
 def append_batch(df: DataFrame, name: str) -> None:
@@ -104,8 +145,13 @@ def publish_version(df: DataFrame, name: str, root: str, partition_by: tuple[str
     """Write ``df`` as a new version folder under ``root`` and switch the table
     to it. The previous version's files are neither read-modified nor
     overwritten; the caller must not pass a plan that reads the new folder."""
+    spark = df.sparkSession
+    taken = _streamed_batches(spark, name)
     version = write_version(df, root, partition_by)
-    switch_version(df.sparkSession, name, version)
+    if taken:
+        noted = ", ".join(f"'streamed.{stream}' = '{number}'" for stream, number in taken.items())
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({noted})")
+    switch_version(spark, name, version)
     return version
 
 

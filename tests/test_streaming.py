@@ -1,15 +1,18 @@
 """Streaming jobs: stream equals batch, restarts lose and repeat nothing."""
 
 import json
+import os
 import tempfile
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from obsflow.plans.pipelines import anomalies_from_messages, start_ingest
+from obsflow.operators.anomaly_table import deduplicate
+from obsflow.plans.anomaly_table import deduplicate_anomaly_table
+from obsflow.plans.pipelines import anomalies_from_messages, ingest_batch, start_ingest
 from obsflow.schemas import ANOMALY_SCHEMA, MESSAGE_SCHEMA, READINGS_SCHEMA
 from obsflow.sources.messages import TopicSource, read_message_stream
-from obsflow.sources.tables import ensure_table
+from obsflow.sources.tables import ensure_table, publish_version
 from obsflow.streaming import jobs
 
 T0 = datetime(2026, 3, 2, 10, 0, tzinfo=timezone.utc)
@@ -134,3 +137,32 @@ def test_paired_status_stream_equals_batch(spark):
     jobs.start_append(jobs.paired_status_stream(stream), f"{root}/out", f"{root}/ckpt", available_now=True).awaitTermination()
     got = spark.read.parquet(f"{root}/out").filter("patient_id = 'PAT-1'")
     assert _sorted(got.collect()) == _sorted(patient_status(df).collect())
+
+
+def test_stream_batch_and_rewrite_share_a_table(spark):
+    root = tempfile.mkdtemp(prefix="shared-")
+    _topic(spark, f"{root}/topic")
+    source = TopicSource(path=f"{root}/topic", options={"maxFilesPerTrigger": "1"})
+    table = "obsflow_shared_test.critical_vitals"
+
+    def stream():
+        start_ingest(spark, source, table, f"{root}/ckpt", f"{root}/table", available_now=True).awaitTermination()
+        return _sorted(spark.table(table).collect())
+
+    once = stream()
+    ingest_batch(spark, source, table)
+    assert _sorted(spark.table(table).collect()) == sorted(once * 2, key=repr)
+    publish_version(deduplicate(spark.table(table)), table, f"{root}/versions")
+    assert _sorted(spark.table(table).collect()) == once
+    assert stream() == once
+    _write_messages(spark, f"{root}/topic", [_message(500, "8867-4", 150)] * 2, "three")
+    later = stream()
+    assert len(later) == len(once) + 2 and set(once) < set(later)
+    publish_version(deduplicate(spark.table(table)), table, f"{root}/versions")
+    assert len(stream()) == len(once) + 1
+
+
+def test_rewrite_leaves_the_source_folder_alone(spark, sf001):
+    before = sorted(os.listdir(sf001))
+    assert deduplicate_anomaly_table(spark, sf001).count() > 0
+    assert sorted(os.listdir(sf001)) == before

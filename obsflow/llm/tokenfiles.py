@@ -88,15 +88,15 @@ class TokenFile:
         return [self.ids(int(k)) for k in np.flatnonzero(self.docs == doc_id)]
 
 
-_UNEVEN = re.compile(r"^ | $| \s|\s ")
+_OTHER_SPACE = re.compile("[\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _BETWEEN = re.compile(r"(?<=\S)(?= \S)")
-_MAX_PIECES = 500_000
+_MAX_PIECES = 1_000_000
 
 
 class PieceEncoder:
     """Encodes texts by a byte-level BPE tokenizer that splits before a space
     between two words, as all with the usual split pattern do. Pieces between
-    such places are encoded once and remembered."""
+    such places are encoded once and remembered, up to a number of pieces."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -106,19 +106,31 @@ class PieceEncoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        if _UNEVEN.search(text):
+        if "  " in text or " \n" in text or "\n " in text or text[:1] == " " or text[-1:] == " " or _OTHER_SPACE.search(text):
             pieces = _BETWEEN.split(text)
         else:
             first, *others = text.split(" ")
             pieces = [first, *map(" ".__add__, others)]
-        new = list(set(pieces) - self.known.keys())
+        known = self.known
+        new = [piece for piece in set(pieces) if piece not in known]
         if new:
-            if len(self.known) > _MAX_PIECES:
-                self.known.clear()
-                new = list(set(pieces))
             found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((piece, np.array(e.ids, dtype="<u4").tobytes()) for piece, e in zip(new, found))
-        return b"".join(map(self.known.__getitem__, pieces))
+            if len(known) > _MAX_PIECES:  # common words are known by then; the rest is for this text only
+                known = {piece: known[piece] for piece in set(pieces) if piece in known}
+            for piece, encoded in zip(new, found):
+                ids = encoded.ids
+                known[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        return b"".join(map(known.__getitem__, pieces))
+
+
+_encoders: dict[int, PieceEncoder] = {}  # one for each tokenizer, kept while a Python worker lives
+
+
+def _encoder(tokenizer_json: str) -> PieceEncoder:
+    name = zlib.crc32(tokenizer_json.encode())
+    if name not in _encoders:
+        _encoders[name] = PieceEncoder(tokenizer_json)
+    return _encoders[name]
 
 
 def _open(path: str):
@@ -148,7 +160,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
         for batch in batches:
             for doc, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
                 if writer is None:
-                    encoder, first, name = PieceEncoder(tokenizer.value), None if doc is pd.NA else doc, f"{folder}/{uuid.uuid4().hex}.ids.zst"
+                    encoder, first, name = _encoder(tokenizer.value), None if doc is pd.NA else doc, f"{folder}/{uuid.uuid4().hex}.ids.zst"
                     store, place = _open(name)
                     store.create_dir(os.path.dirname(place), recursive=True)
                     writer = TokenFileWriter(store.open_output_stream(place, compression=None))

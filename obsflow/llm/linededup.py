@@ -141,11 +141,17 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS, block_rows: int = B
 
     ship_library(lines.sparkSession)
     keys = _saved(long.select("line", "text").mapInPandas(keyed, "line bigint, keys array<bigint>"), "line-keys").select("line", F.explode("keys").alias("key"))
-    groups = keys.groupBy("key").agg(F.min("line").alias("hub"), F.max("line").alias("last")).filter("hub != last").select("key", "hub")
-    shared = _saved(keys.join(groups, "key").distinct(), "shared-line-keys")
-    texts = _saved(long.select("line", "text").join(shared.select("line").distinct(), "line", "left_semi").dropDuplicates(["line"]), "line-texts")
+    ends = [f("line").alias(name) for f, name in ((F.min, "hub"), (F.max, "last"), (F.bit_or, "some"), (F.bit_and, "every"))]
+    groups = _saved(keys.groupBy("key").agg(*ends).filter("hub != last"), "line-groups")
+    # Most keys join two lines only, which are then the least and the greatest. A
+    # third line has bits that those two don't explain, but for a chance of 2^-32.
+    larger = groups.filter("some != (hub | last) or every != (hub & last)").select("key", "hub")
+    shared = _saved(keys.join(larger, "key").distinct(), "shared-line-keys")
+    firsts = groups.select("hub", F.col("last").alias("line")).unionByName(shared.filter("line != hub").select("hub", "line"))
+    pairs = _saved(firsts.select(F.col("hub").alias("src"), F.col("line").alias("dst")).distinct(), "line-pairs")
+    used = pairs.select(F.col("src").alias("line")).unionByName(pairs.select(F.col("dst").alias("line"))).distinct()
+    texts = _saved(long.select("line", "text").join(used, "line", "left_semi").dropDuplicates(["line"]), "line-texts")
 
-    pairs = shared.filter("line != hub").select(F.col("hub").alias("src"), F.col("line").alias("dst")).distinct()
     near = (
         pairs.join(texts.select(F.col("line").alias("src"), F.col("text").alias("text_a")), "src")
         .join(texts.select(F.col("line").alias("dst"), F.col("text").alias("text_b")), "dst")

@@ -12,7 +12,8 @@ similarity of at least 0.75. The join runs in five steps:
    about 2e-9, and never when both sets have at most 32 shingles.
 3. Every member of a key's group is compared with the group's first member,
    so a family of near copies costs as many comparisons as it has members.
-4. Members of one key that are still in different components are searched
+4. Members of one key that are still in different components (of three or
+   more: the only pair of two has been compared) are searched
    with an R-tree over the count vectors, in blocks of bounded size. The sum
    of coordinate minima bounds the intersection of two sets from above, for
    single vectors as for the boxes of the tree.
@@ -199,7 +200,7 @@ def near_copy_groups(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame
     links = _saved(verified_pairs(first, docs), "hub-links")
     labels = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
-    apart = shared.join(labels.withColumnRenamed("v", "doc_id"), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    apart = shared.filter("members > 2").join(labels.withColumnRenamed("v", "doc_id"), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
     open_keys = apart.groupBy("key").agg(F.min("label").alias("l"), F.max("label").alias("m")).filter("l != m").select("key")
     parts = F.ceil(F.col("members") / F.lit(block_rows)).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")

@@ -8,7 +8,7 @@ smaller id. Only searchable points take part: the collection's dimension,
 finite values and a non-zero norm.
 
 Exact search never materialises all (request, point) pairs. The request set
-is broadcast in chunks of a checked size; each Arrow batch of points keeps its
+is broadcast in chunks of a checked size; each partition of points keeps its
 own top-k per request with NumPy, and a window over the few surviving
 candidates per request picks the final ranks. All-pairs operators split the
 points into hash blocks of bounded size and compare block with block, so a
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from obsflow.operators.points import is_searchable
 from obsflow.schemas import VECTOR_DIM
-from obsflow.session import ship_library
+from obsflow.session import fresh_path, ship_library
 
 # Requests broadcast per pass over the points; more requests take more passes.
 MAX_QUERIES_PER_PASS = 2048
@@ -75,9 +75,16 @@ def runnable_queries(queries: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
 
 
 def _local_top_k(qids: np.ndarray, qmat: np.ndarray, ks: np.ndarray, allowed=None):
-    """mapInPandas body: per Arrow batch of points, each request's best k."""
+    """mapInPandas body: each request's best k among all points of a partition."""
+
+    def best(request: np.ndarray, ids: np.ndarray, scores: np.ndarray):
+        order = np.lexsort((ids, -_micro_round(scores), request))
+        request, ids, scores = request[order], ids[order], scores[order]
+        keep = np.arange(len(request)) - np.searchsorted(request, request) < ks[request]
+        return request[keep], ids[keep], scores[keep]
 
     def run(batches):
+        kept = (np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0))
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -95,20 +102,15 @@ def _local_top_k(qids: np.ndarray, qmat: np.ndarray, ks: np.ndarray, allowed=Non
                 top = np.argpartition(keys, kmax - 1, axis=0)[:kmax]
             else:
                 top = np.broadcast_to(np.arange(b)[:, None], (b, len(qids)))
-            frames = []
+            found = [kept]
             for j in range(len(qids)):
                 idx = top[:, j]
                 if allowed is not None:
                     idx = idx[keys[idx, j] != np.iinfo(np.int64).max]
-                idx = idx[np.argsort(keys[idx, j], kind="stable")][: int(ks[j])]
-                if len(idx):
-                    frames.append(
-                        pd.DataFrame(
-                            {"query_id": np.full(len(idx), qids[j], dtype=np.int64), "id": ids[idx], "score": scores[idx, j]}
-                        )
-                    )
-            if frames:
-                yield pd.concat(frames, ignore_index=True)
+                found.append((np.full(len(idx), j), ids[idx], scores[idx, j]))
+            kept = best(*(np.concatenate(column) for column in zip(*found)))
+        request, ids, scores = kept
+        yield pd.DataFrame({"query_id": qids[request], "id": ids, "score": scores})
 
     return run
 
@@ -155,7 +157,8 @@ def top_k_search(
         ks = np.array([r["top_k"] for r in rows], dtype=np.int64)
         allowed = probe(qmat) if probe is not None else None
         fn = _local_top_k(qids, qmat, ks, allowed)
-        cand = pts.mapInPandas(fn, "query_id bigint, id bigint, score double")
+        near = pts if allowed is None else pts.filter(F.col("cluster").isin(np.flatnonzero(allowed.any(axis=0)).tolist()))
+        cand = near.mapInPandas(fn, "query_id bigint, id bigint, score double")
         limits = spark.createDataFrame(
             [(int(q), int(k)) for q, k in zip(qids, ks)], "query_id bigint, top_k bigint"
         )
@@ -335,22 +338,73 @@ def near_duplicate_groups(points: DataFrame, threshold: float = 0.999, dim: int
 # --------------------------------------------------------------------------
 
 
-def kmeans_clusters(points: DataFrame, k: int = 8, dim: int = VECTOR_DIM, seed: int = 7, max_iter: int = 200, tol: float = 1e-10):
-    """Spherical k-means (MLlib, cosine distance) run to a fixed point:
-    every point is assigned to its most similar centre (ties to the lower
-    cluster number), and every centre is the normalised mean of its members'
-    normalised vectors. Returns ``(assignments, model)``."""
+def _fit_centres(pts: DataFrame, k: int, seed: int) -> np.ndarray:
+    """Unit centres by MLlib's spherical k-means."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    pts = searchable_points(points, dim).withColumn("features", array_to_vector(F.col("vector")))
-    model = KMeans(
-        k=k, seed=seed, distanceMeasure="cosine", maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="cluster"
-    ).fit(pts)
-    return model.transform(pts).select("id", F.col("cluster").cast("int").alias("cluster")), model
+    features = pts.select(array_to_vector(F.col("vector")).alias("features"))
+    model = KMeans(k=k, seed=seed, distanceMeasure="cosine", maxIter=50).fit(features)
+    return _unit(np.array(model.clusterCenters(), dtype=np.float64))
+
+
+def _nearest(centres: np.ndarray):
+    """The number of each vector's most similar centre, ties to the lower one."""
+
+    @F.pandas_udf("int")
+    def nearest(vectors: pd.Series) -> pd.Series:
+        if vectors.empty:
+            return pd.Series([], dtype=np.int32)
+        return pd.Series(np.argmax(_unit(_stack(vectors)) @ centres.T, axis=1).astype(np.int32))
+
+    return nearest
+
+
+def _would_move(centres: np.ndarray):
+    """Whether another centre is more similar to a vector than its own, by more
+    than rounding can explain."""
+
+    @F.pandas_udf("boolean")
+    def would_move(vectors: pd.Series, clusters: pd.Series) -> pd.Series:
+        if vectors.empty:
+            return pd.Series([], dtype=bool)
+        scores = _unit(_stack(vectors)) @ centres.T
+        return pd.Series(scores.max(axis=1) - scores[np.arange(len(scores)), clusters] > 1e-12)
+
+    return would_move
+
+
+def kmeans_clusters(points: DataFrame, k: int = 8, dim: int = VECTOR_DIM, seed: int = 7) -> tuple[DataFrame, np.ndarray]:
+    """Spherical k-means run to a fixed point: every point is assigned to its
+    most similar centre (ties to the lower cluster number), and every centre is
+    the normalised mean of its members' normalised vectors. Returns the
+    assignments ``(id, cluster)`` and the centres.
+
+    MLlib stops when the centres hardly move, which in a large cluster can be
+    before the last points have settled; further passes follow until none moves.
+    """
+    from pyspark.ml.feature import Normalizer
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
+
+    ship_library(points.sparkSession)
+    pts = searchable_points(points, dim)
+    centres = _fit_centres(pts, k, seed)
+    unit = Normalizer(p=2.0, inputCol="features", outputCol="unit")
+    while True:
+        assigned = pts.withColumn("cluster", _nearest(centres)("vector"))
+        members = unit.transform(assigned.select("cluster", array_to_vector(F.col("vector")).alias("features")))
+        renewed = centres.copy()
+        for row in members.groupBy("cluster").agg(Summarizer.mean(F.col("unit")).alias("mean")).collect():
+            renewed[row["cluster"]] = row["mean"].toArray()
+        renewed = _unit(renewed)
+        if assigned.filter(_would_move(renewed)("vector", "cluster")).isEmpty():
+            return assigned.select("id", "cluster"), renewed
+        centres = renewed
 
 
 CANDIDATES_PER_RESULT = 20
+TRAINING_PER_CELL = 256  # points that the cells of an index are fitted on, for each cell
 
 
 def _probe_mask(centres: np.ndarray, sizes: np.ndarray, nprobe: int, candidates: int):
@@ -369,35 +423,42 @@ def _probe_mask(centres: np.ndarray, sizes: np.ndarray, nprobe: int, candidates:
     return probe
 
 
-def ann_search(
-    spark: SparkSession,
-    points: DataFrame,
-    queries: DataFrame,
-    dim: int = VECTOR_DIM,
-    nlist: int | None = None,
-    nprobe: int | None = None,
-    seed: int = 7,
-) -> DataFrame:
-    """Inverted-file search: points are clustered into ``nlist`` cells by
-    spherical k-means, and each request scores only the points of its
-    ``nprobe`` nearest cells, or of as many as hold ``CANDIDATES_PER_RESULT``
-    points for each result wanted, so that no request comes up short. Scores of returned points are exact; recall
-    depends on ``nprobe``. When the points are stored clustered by cell, the
-    cell filter prunes whole files."""
+def build_index(points: DataFrame, path: str, dim: int = VECTOR_DIM, nlist: int | None = None, seed: int = 7) -> np.ndarray:
+    """Store all searchable points in a new folder, sorted by cell
+    (``id, vector, cluster``), and return the cells' centres.
+
+    The ``nlist`` cells (by default the square root of the number of points)
+    are fitted on about ``TRAINING_PER_CELL`` points each. Readers that ask for
+    some cells skip the files and row groups of the others.
+    """
+    ship_library(points.sparkSession)
     pts = searchable_points(points, dim)
     n = pts.count()
-    if nlist is None:
-        nlist = max(1, int(round(math.sqrt(n))))
-    if nprobe is None:
-        # Half the cells: on the anomaly collection this keeps over 90% of
-        # the exact top-k while each request scores half of the points.
-        nprobe = max(1, math.ceil(nlist / 2))
-    assigned, model = kmeans_clusters(pts, k=nlist, dim=dim, seed=seed, max_iter=50)
-    centres = _unit(np.array([c for c in model.clusterCenters()], dtype=np.float64))
-    cells = pts.join(assigned, "id")
+    nlist = nlist or max(1, round(math.sqrt(n)))
+    share = nlist * TRAINING_PER_CELL / max(n, 1)
+    sample = pts if share >= 1 else pts.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
+    centres = _fit_centres(sample, nlist, seed)
+    celled = pts.withColumn("cluster", _nearest(centres)("vector"))
+    celled.repartitionByRange("cluster", "id").sortWithinPartitions("cluster").write.parquet(path)
+    return centres
+
+
+def search_index(spark: SparkSession, path: str, centres: np.ndarray, queries: DataFrame, dim: int = VECTOR_DIM, nprobe: int | None = None) -> DataFrame:
+    """Search a stored index: each request scores only the points of its
+    ``nprobe`` nearest cells (by default half of them), or of as many as hold
+    ``CANDIDATES_PER_RESULT`` points for each result wanted, so that no request
+    comes up short. Scores are exact; recall depends on ``nprobe``."""
+    cells = spark.read.parquet(path)
     sizes = np.zeros(len(centres), dtype=np.int64)
-    for row in assigned.groupBy("cluster").count().collect():
+    for row in cells.groupBy("cluster").count().collect():
         sizes[row["cluster"]] = row["count"]
     largest = runnable_queries(queries, dim).agg(F.max("top_k")).first()[0] or 1
-    probe = _probe_mask(centres, sizes, nprobe, CANDIDATES_PER_RESULT * min(largest, n))
+    wanted = CANDIDATES_PER_RESULT * min(largest, int(sizes.sum()))
+    probe = _probe_mask(centres, sizes, nprobe or math.ceil(len(centres) / 2), wanted)
     return top_k_search(spark, cells, queries, dim, probe=probe)
+
+
+def ann_search(spark: SparkSession, points: DataFrame, queries: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
+    """Index the points in the session's work folder and search them once."""
+    path = fresh_path(spark, "cells")
+    return search_index(spark, path, build_index(points, path, dim), queries, dim)

@@ -1,9 +1,11 @@
 """Approximate and open-ended queries, checked against their stated bounds."""
 
 import json
+import os
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from obsflow.plans import collection, topic, ward
@@ -56,14 +58,17 @@ def test_kmeans_is_a_converged_state(spark, sf001):
     assert set(cluster) == set(range(8))
     centres = np.vstack([x[cluster == c].sum(axis=0) for c in range(8)])
     centres /= np.linalg.norm(centres, axis=1, keepdims=True)
-    best = np.argmax(x @ centres.T, axis=1)
-    assert (best == cluster).mean() >= 0.99
+    scores = x @ centres.T
+    assert np.all(scores.max(axis=1) - scores[np.arange(len(x)), cluster] <= 1e-9)
 
 
-def test_ann_recall_and_exact_scores(spark, sf001):
-    approx = collection.ann_search_points(spark, sf001).toPandas()
-    points = read_table(spark, sf001, "anomaly_points")
-    exact = top_k_search(spark, points, read_table(spark, sf001, "search_queries")).toPandas()
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_ann_recall_and_exact_scores(spark, tables):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], tables)
+    approx = collection.ann_search_points(spark, folder).toPandas()
+    points = read_table(spark, folder, "anomaly_points")
+    exact = top_k_search(spark, points, read_table(spark, folder, "search_queries")).toPandas()
+    assert set(approx.query_id) == set(exact.query_id)
     hits = 0
     for qid, group in approx.groupby("query_id"):
         want = exact[exact.query_id == qid]

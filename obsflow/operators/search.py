@@ -289,23 +289,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     )
     labels = (
-        both.select(F.col("src").alias("v"))
-        .distinct()
-        .withColumn("label", F.col("v"))
+        both.groupBy(F.col("src").alias("v"))
+        .agg(F.min("dst").alias("near"))
+        .select("v", F.least("v", "near").alias("label"))
         .checkpoint(eager=True)
     )
     while True:
         offered = both.join(labels, both.src == labels.v).select(F.col("dst").alias("v"), "label")
-        merged = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label"))
+        merged = (
+            labels.withColumn("old", F.col("label"))
+            .unionByName(offered, allowMissingColumns=True)
+            .groupBy("v")
+            .agg(F.min("label").alias("label"), F.max("old").alias("old"))
+        )
         jumped = (
             merged.alias("a")
             .join(merged.alias("b"), F.col("a.label") == F.col("b.v"), "left")
-            .select(F.col("a.v").alias("v"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
+            .select("a.v", F.least("a.label", "b.label").alias("label"), "a.old")
             .checkpoint(eager=True)
         )
-        changed = jumped.alias("n").join(labels.alias("o"), "v").filter(F.col("n.label") != F.col("o.label"))
-        labels = jumped
-        if changed.isEmpty():
+        labels = jumped.select("v", "label")
+        if jumped.filter("label != old").isEmpty():
             return labels
 
 

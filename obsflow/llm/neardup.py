@@ -137,12 +137,12 @@ def _bounded(batches):
 
 
 def _linked(batches):
-    last, left = None, None
+    last, left = None, shingle_set(None)
     for batch in batches:
         keep = []
-        for a, text_a, text_b in zip(batch["a"], batch["text_a"], batch["text_b"]):
-            if a != last:
-                last, left = a, shingle_set(text_a)
+        for text_a, text_b in zip(batch["text_a"], batch["text_b"]):
+            if text_a != last:
+                last, left = text_a, shingle_set(text_a)
             right = shingle_set(text_b)
             common = len(np.intersect1d(left, right, assume_unique=True))
             keep.append(100 * common >= 75 * (len(left) + len(right) - common))
@@ -170,35 +170,36 @@ def near_copy_groups(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame
     """
     docs = docs.select("doc_id", "text")
     sketches = _saved(sketch_documents(docs), "sketches")
-    named = sketches.filter("name is not null and doc_id is not null")
-    classes = named.groupBy("name").agg(F.min("doc_id").alias("rep"))
-    unique = named.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    classes = _saved(
+        sketches.filter("name is not null and doc_id is not null")
+        .groupBy("name")
+        .agg(F.min(F.struct("doc_id", "n_shingles", "keys", "counts")).alias("least"))
+        .select("name", "least.*"),
+        "shingle-classes",
+    )
+    vectors = classes.select("doc_id", "n_shingles", "counts")
 
-    keyed = unique.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
+    keyed = classes.select("doc_id", F.explode("keys").alias("key"))
     groups = (
         keyed.groupBy("key")
-        .agg(
-            F.count(F.lit(1)).alias("members"),
-            F.min(F.struct("doc_id", "n_shingles")).alias("hub"),
-            F.bit_xor(F.xxhash64("doc_id")).alias("who"),
-        )
+        .agg(F.count(F.lit(1)).alias("members"), F.min("doc_id").alias("hub"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
         .filter("members > 1")
         .groupBy("members", "hub", "who")  # keys with the same members say the same
         .agg(F.min("key").alias("key"))
     )
     shared = _saved(keyed.join(groups.drop("who"), "key"), "shared-keys")
 
-    vectors = unique.select("doc_id", "counts")
     first = (
-        shared.filter("doc_id != hub.doc_id and 4 * least(n_shingles, hub.n_shingles) >= 3 * greatest(n_shingles, hub.n_shingles)")
-        .select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("hub.n_shingles").alias("n_a"), F.col("n_shingles").alias("n_b"))
+        shared.filter("doc_id != hub")
+        .select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
         .distinct()
-        .join(vectors.select(F.col("doc_id").alias("a"), F.col("counts").alias("counts_a")), "a")
-        .join(vectors.select(F.col("doc_id").alias("b"), F.col("counts").alias("counts_b")), "b")
+        .join(vectors.toDF("a", "n_a", "counts_a"), "a")
+        .join(vectors.toDF("b", "n_b", "counts_b"), "b")
+        .filter("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)")
         .mapInPandas(_bounded, "a bigint, b bigint")
     )
     links = _saved(verified_pairs(first, docs), "hub-links")
-    labels = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    labels = connected_components(links.toDF("src", "dst"))
 
     apart = shared.filter("members > 2").join(labels.withColumnRenamed("v", "doc_id"), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
     open_keys = apart.groupBy("key").agg(F.min("label").alias("l"), F.max("label").alias("m")).filter("l != m").select("key")
@@ -218,10 +219,15 @@ def near_copy_groups(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame
     )
     second = blocks.groupBy("key", "low", "high").applyInPandas(_tree_pairs, "a bigint, b bigint").distinct()
     more = _saved(verified_pairs(second, docs), "tree-links")
-    merged = connected_components(links.unionByName(more).select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
-    rep = classes.join(merged, classes.rep == merged.v, "left").select("name", F.coalesce("label", "rep").alias("component_id"))
-    return sketches.select("doc_id", "n_shingles", "name").join(rep, "name", "left").select(
+    found = classes.select("name", "doc_id").join(labels, F.col("doc_id") == F.col("v"), "left")
+    found = found.select("name", "doc_id", F.coalesce("label", "doc_id").alias("component_id"))
+    if not more.isEmpty():  # links between components join them under the least label
+        ends = found.select("doc_id", "component_id")
+        joins = more.join(ends.toDF("a", "src"), "a").join(ends.toDF("b", "dst"), "b").select("src", "dst").distinct()
+        merged = connected_components(joins)
+        found = found.join(merged, F.col("component_id") == F.col("v"), "left").select("name", F.coalesce("label", "component_id").alias("component_id"))
+    return sketches.select("doc_id", "n_shingles", "name").join(found.select("name", "component_id"), "name", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

@@ -3,22 +3,26 @@
 ``HashingEncoder`` runs entirely as Spark expressions (see
 :mod:`obsflow.functions.hashing`). ``SentenceModelEncoder`` runs an ONNX
 export of a MiniLM-style sentence model (mean pooling, L2 normalisation) in an
-iterator pandas UDF: each Python worker loads the model once and encodes Arrow
-batches. It needs the model folder (``model.onnx`` and ``tokenizer.json``) on
-every executor and the ``onnxruntime`` and ``tokenizers`` packages.
+iterator pandas UDF: each task loads the model once and encodes Arrow batches.
+It needs the ``onnxruntime`` and ``tokenizers`` packages on the executors.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.functions.hashing import ENCODER_NAME, hashed_vector
 from obsflow.schemas import VECTOR_DIM
-from obsflow.session import ship_library
+
+MODEL_FILES = ("model.onnx", "tokenizer.json")
+MAX_MODEL_BYTES = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -35,61 +39,64 @@ class HashingEncoder:
 
 @dataclass(frozen=True)
 class SentenceModelEncoder:
-    """A local sentence model in ONNX form, e.g. all-MiniLM-L6-v2."""
+    """A sentence model in ONNX form, e.g. all-MiniLM-L6-v2, whose files are
+    broadcast to the executors. A null text has a null vector; a text of more
+    than ``max_tokens`` tokens is an error, as the model cannot read all of it."""
 
-    model_dir: str
+    files: Broadcast
     dim: int = VECTOR_DIM
-    max_tokens: int = 256
+    max_tokens: int = 512
     batch_size: int = 64
-    model_name: str = "all-MiniLM-L6-v2"
-
-    @property
-    def name(self) -> str:
-        return self.model_name
-
-    def check(self) -> None:
-        for f in ("model.onnx", "tokenizer.json"):
-            if not os.path.exists(os.path.join(self.model_dir, f)):
-                raise FileNotFoundError(f"sentence model file {f} missing in {self.model_dir}")
+    name: str = "all-MiniLM-L6-v2"
 
     def vector(self, text: Column) -> Column:
-        model_dir, max_tokens, batch_size = self.model_dir, self.max_tokens, self.batch_size
+        files, max_tokens, batch_size = self.files, self.max_tokens, self.batch_size
 
         @F.pandas_udf("array<float>")
-        def encode(batches):
-            import numpy as np
+        def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             import onnxruntime
-            import pandas as pd
             from tokenizers import Tokenizer
 
-            tok = Tokenizer.from_file(os.path.join(model_dir, "tokenizer.json"))
-            tok.enable_truncation(max_tokens)
-            tok.enable_padding()
-            sess = onnxruntime.InferenceSession(os.path.join(model_dir, "model.onnx"))
-            wanted = {i.name for i in sess.get_inputs()}
+            tokenizer = Tokenizer.from_str(files.value["tokenizer.json"].decode("utf-8"))
+            tokenizer.no_truncation()
+            tokenizer.enable_padding()
+            options = onnxruntime.SessionOptions()
+            options.intra_op_num_threads = 1  # Spark runs a task per core
+            model = onnxruntime.InferenceSession(files.value["model.onnx"], options, providers=["CPUExecutionProvider"])
+            wanted = {i.name for i in model.get_inputs()}
             for texts in batches:
-                out = []
-                values = texts.fillna("None").tolist()
-                for start in range(0, len(values), batch_size):
-                    enc = tok.encode_batch(values[start : start + batch_size])
-                    ids = np.array([e.ids for e in enc], dtype=np.int64)
-                    mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
-                    feed = {"input_ids": ids, "attention_mask": mask}
-                    if "token_type_ids" in wanted:
-                        feed["token_type_ids"] = np.zeros_like(ids)
-                    hidden = sess.run(None, feed)[0]
-                    m = mask[:, :, None].astype(np.float32)
-                    pooled = (hidden * m).sum(axis=1) / np.clip(m.sum(axis=1), 1e-9, None)
-                    pooled /= np.clip(np.linalg.norm(pooled, axis=1, keepdims=True), 1e-12, None)
-                    out.extend(list(pooled.astype(np.float32)))
-                yield pd.Series(out)
+                known = texts.dropna()
+                vectors = []
+                for start in range(0, len(known), batch_size):
+                    tokens = tokenizer.encode_batch(known.iloc[start : start + batch_size].tolist())
+                    ids = np.array([t.ids for t in tokens], dtype=np.int64)
+                    if ids.shape[1] > max_tokens:
+                        raise ValueError(f"a text has {ids.shape[1]} tokens; the sentence model reads {max_tokens}")
+                    mask = np.array([t.attention_mask for t in tokens], dtype=np.int64)
+                    feed = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
+                    hidden = model.run(None, {k: v for k, v in feed.items() if k in wanted})[0]
+                    pooled = (hidden * mask[:, :, None]).sum(axis=1) / np.maximum(mask.sum(axis=1, keepdims=True), 1)
+                    pooled /= np.maximum(np.linalg.norm(pooled, axis=1, keepdims=True), 1e-12)
+                    vectors.extend(pooled.astype(np.float32))
+                yield pd.Series(vectors, index=known.index, dtype=object).reindex(texts.index).where(texts.notna(), None)
 
         return encode(text)
 
 
+def load_sentence_model(files: DataFrame) -> SentenceModelEncoder:
+    """The encoder held by rows of ``name`` and ``content``: ``model.onnx`` and
+    ``tokenizer.json``, of at most 1 GB in all."""
+    rows = files.filter(F.col("name").isin(*MODEL_FILES)).select("name", "content")
+    size = rows.agg(F.sum(F.length("content"))).first()[0] or 0
+    if size > MAX_MODEL_BYTES:
+        raise ValueError(f"the sentence model has {size} bytes, over {MAX_MODEL_BYTES}")
+    found = {r["name"]: bytes(r["content"]) for r in rows.collect()}
+    missing = set(MODEL_FILES) - set(found)
+    if missing:
+        raise FileNotFoundError(f"sentence model files missing: {', '.join(sorted(missing))}")
+    return SentenceModelEncoder(files.sparkSession.sparkContext.broadcast(found))
+
+
 def embed_text(df: DataFrame, col: str, encoder, out: str = "vector") -> DataFrame:
     """Add the encoder's vector of ``col``."""
-    if isinstance(encoder, SentenceModelEncoder):
-        encoder.check()
-        ship_library(df.sparkSession)
     return df.withColumn(out, encoder.vector(F.col(col)))

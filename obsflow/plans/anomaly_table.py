@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from obsflow.functions.hashing import hashed_vector
 from obsflow.functions.sentences import label_anomalies as _label
 from obsflow.operators import anomaly_table as ops
-from obsflow.operators.embed import HashingEncoder
+from obsflow.operators.embed import HashingEncoder, load_sentence_model
 from obsflow.operators.points import (
     assign_content_ids,
     assign_ordinal_ids,
@@ -20,6 +20,7 @@ from obsflow.operators.search import result_bound, top_k_search, with_payload
 from obsflow.plans.common import load, run_namespace, run_root
 from obsflow.plans.pipelines import vectorize
 from obsflow.schemas import ANOMALY_DDL, READING_COLUMNS
+from obsflow.sources.collection import ensure_collection
 from obsflow.sources.tables import publish_version, register_table, write_partitioned_table
 
 ANOMALIES = "critical_vitals"
@@ -103,6 +104,18 @@ def vectorize_anomaly_table_hashed(spark: SparkSession, folder: str) -> DataFram
     return spark.table(name)
 
 
+def vectorize_anomaly_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Embed every anomaly sentence with the sentence model and upsert the
+    points into the existing collection; return all its points. The collection
+    starts from the folder's points and gets its new version elsewhere."""
+    root = run_root(spark, "collection")
+    name = f"{run_namespace()}.anomaly_points"
+    encoder = load_sentence_model(load(spark, folder, "encoder_files"))
+    ensure_collection(spark, name, f"{folder}/anomaly_points.parquet", encoder.name, encoder.dim)
+    vectorize(spark, _anomalies(spark, folder), name, f"{root}/table", encoder)
+    return spark.table(name)
+
+
 def text_search_hashed_points(spark: SparkSession, folder: str) -> DataFrame:
     """Encode each request's text with the hashing encoder and return its
     nearest sentences of the hashed collection built from the anomaly table."""

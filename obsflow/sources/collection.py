@@ -72,10 +72,9 @@ def upsert_points(
 ) -> None:
     """Insert new ids, replace matching ids whole, keep the rest.
 
-    The merged collection is written to a new version folder first and
-    checked there (ids unique, dimension right), so the points are computed
-    once; only a valid version is switched in, and a failed check leaves the
-    table as it was.
+    New points are written once and checked there (ids unique, dimension
+    right) before the collection is touched; a failed check leaves it as it
+    was. Points already in the collection are kept as they are.
     """
     dim = int(collection_settings(spark, name)["dimension"])
     if provider in ("iceberg", "delta"):
@@ -87,10 +86,10 @@ def upsert_points(
         )
         return
     current = spark.table(name)
-    kept = current.join(points.select("id"), "id", "left_anti")
-    version = write_version(kept.unionByName(points.select(*current.columns)), root)
-    check_points(spark.read.parquet(version), dim)
-    switch_version(spark, name, version)
+    incoming = spark.read.schema(current.schema).parquet(write_version(points.select(*current.columns), f"{root}-incoming"))
+    check_points(incoming, dim)
+    kept = current.join(incoming.select("id"), "id", "left_anti")
+    switch_version(spark, name, write_version(kept.unionByName(incoming), root))
 
 
 def upsert_to_store(points: DataFrame, client_factory, batch_size: int = 256) -> None:

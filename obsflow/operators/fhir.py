@@ -34,8 +34,8 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     return messages.select(*keep, F.col("value").cast("string").alias("json_payload"))
 
 
-def parse_observations(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parse ``json_payload`` into the struct column ``parsed``.
+def parse_observations(decoded: DataFrame, keep: tuple[str, ...] = (), schema=OBSERVATION_READ_SCHEMA) -> DataFrame:
+    """Parse the ``schema`` fields of ``json_payload`` into the struct column ``parsed``.
 
     Only text that is one complete JSON object is parsed: for a document cut
     off part-way, ``from_json`` would return the fields read before the cut,
@@ -51,7 +51,7 @@ def parse_observations(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     """
     text = F.col("json_payload")
     one_object = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$") & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
-    parsed = F.when(one_object, F.from_json(text, OBSERVATION_READ_SCHEMA, {"allowSingleQuotes": "false"}))
+    parsed = F.when(one_object, F.from_json(text, schema, {"allowSingleQuotes": "false"}))
     return decoded.select(*keep, F.explode(F.array(parsed)).alias("parsed"))
 
 

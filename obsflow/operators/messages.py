@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.functions.timefmt import seconds_between
-from obsflow.operators.fhir import key_text, messages_to_readings
-from obsflow.rules import is_hypoxemia, is_tachycardia
+from obsflow.operators.fhir import decode_messages, key_text, messages_to_readings, parse_observations
+from obsflow.rules import DEFAULT_RULES, is_critical, is_hypoxemia, is_tachycardia
 
 _POSITION = ("partition", "offset")
+_WIDE_SCHEMA = "code struct<coding: array<struct<code: string>>>, valueQuantity struct<value: string>"
+_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
 def flatten_all_observations(messages: DataFrame) -> DataFrame:
@@ -41,6 +43,28 @@ def hypoxemia_readings(messages: DataFrame) -> DataFrame:
     return _threshold_list(messages, is_hypoxemia)
 
 
+def missed_critical_readings(messages: DataFrame) -> DataFrame:
+    """Messages that the critical-reading gate drops although they hold a
+    critical reading: the value is a decimal or a number as text (``cause``
+    is ``value``), or the vital's code is not the first coding (``code``)."""
+    keyed = messages.withColumn("patient_id", key_text(F.col("key")))
+    about = _POSITION + ("patient_id", "observation_id", "event_time")
+    gate = F.coalesce(is_critical(F.col("loinc_code"), F.col("metric_value")), F.lit(False))
+    dropped = messages_to_readings(keyed, keep=_POSITION + ("patient_id", "value")).filter(~gate)
+    codes = F.col("parsed.code.coding.code")
+    number = F.trim("parsed.valueQuantity.value")
+    wide = parse_observations(decode_messages(dropped, about), about, _WIDE_SCHEMA).select(
+        *about,
+        F.get(codes, 0).alias("first_code"),
+        F.get(F.filter(codes, lambda code: code.isin([rule.loinc_code for rule in DEFAULT_RULES])), 0).alias("loinc_code"),
+        F.when(number.rlike(_JSON_NUMBER), number.cast("double")).alias("metric_value"),
+    )
+    return wide.filter(is_critical(F.col("loinc_code"), F.col("metric_value"))).select(
+        *_POSITION, "patient_id", "observation_id", "loinc_code", "metric_value", "event_time",
+        F.when(F.col("first_code").eqNullSafe(F.col("loinc_code")), "value").otherwise("code").alias("cause"),
+    )
+
+
 def quarantine_messages(messages: DataFrame) -> DataFrame:
     """Messages whose parsed observation lacks a field the anomaly table needs,
     with the first reason and the raw bytes, instead of a silent drop."""

@@ -32,6 +32,11 @@ def hypoxemia_readings(spark: SparkSession, folder: str) -> DataFrame:
     return ops.hypoxemia_readings(_topic(spark, folder))
 
 
+def missed_critical_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Critical readings that ingest drops for the form of their value or the order of their codes."""
+    return ops.missed_critical_readings(_topic(spark, folder))
+
+
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every message lacking a field the anomaly table needs, with its
     first reason and raw bytes, to a quarantine table; return that table."""

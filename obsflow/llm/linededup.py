@@ -1,16 +1,22 @@
-"""Drop lines that repeat earlier ones, with an edit allowed.
-
-Two lines are near when an insertion, a deletion or a replacement of at most
-``max_edits`` characters turns one into the other. Lines are cut into
-``max_edits`` + 1 segments; an edit touches one segment, so near lines have an
-unchanged one in common, displaced by no more than the edits. Each line is
-listed under its own segments, and looks for those of lines of its length and
-shorter. Lines that meet under a key are verified by a banded bit-parallel edit
-distance. Of every group of near lines, the first in the corpus stays.
+"""Drop lines that repeat earlier ones, with edits allowed.
+
+Two lines are near when a few insertions, deletions and replacements of
+characters turn one into the other: one in twenty characters, and at most
+``max_edits``, so that a long line with a changed word is still a repeat.
+
+Lines are dealt into classes by length, each with its number of edits. A line is
+cut into one segment more than that; near lines have an unchanged one in common,
+displaced by no more than the edits on either side of it. Each line is listed
+under its own segments and looks for those of others. Lines that meet under a
+key are verified by a banded bit-parallel edit distance. Of every group of near
+lines, the first in the corpus stays.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -20,31 +26,58 @@ from pyspark.sql import functions as F
 from obsflow.operators.search import connected_components
 from obsflow.session import fresh_path, ship_library
 
-MAX_EDITS = 1
+MAX_EDITS = 16  # about the longest word
+EDIT_EVERY = 20  # characters of a line for each edit; one edit is always allowed
 LEAST_LENGTH = 16  # shorter lines must be equal: an edit changes too much of them
 BLOCK_ROWS = 500
+BUCKET_LINES = 20_000  # lines for each bucket of keys
+LETTERS = 32
+
+_CLASSES = [LEAST_LENGTH]  # least length of each class
+while _CLASSES[-1] < 2**31:
+    _CLASSES.append(_CLASSES[-1] * 5 // 4)
+
+
+def _edits(least: int, max_edits: int) -> int:
+    return max(1, min(max_edits, least // EDIT_EVERY))
+
 
+def allowed_edits(length: int, max_edits: int = MAX_EDITS) -> int:
+    """Edits between near lines of which the shorter has this length."""
+    return _edits(_CLASSES[bisect_right(_CLASSES, length) - 1], max_edits)
 
-def _segments(length: int, edits: int) -> list[tuple[int, int]]:
-    """Start and size of the segments of a line of this length."""
-    short, longer = divmod(length, edits + 1)
-    sizes = [short] * (edits + 1 - longer) + [short + 1] * longer
-    return list(zip(np.cumsum([0, *sizes[:-1]]).tolist(), sizes))
 
+def line_keys(line: str, max_edits: int = MAX_EDITS) -> set[int]:
+    """Keys of a line: its own segments, which are even, and the substrings that
+    could be a segment of a near line, which are odd.
 
-def line_keys(line: str, max_edits: int = MAX_EDITS) -> list[int]:
-    """Keys of a line: its own segments, and the substrings that could be a
-    segment of a near line of its length or shorter."""
+    Take the first segment that has no more edits up to its end than segments
+    before it. It is unchanged, with at most ``i`` edits before it and
+    ``edits - i`` after it. Segments of the first half are placed from the line's
+    start and the others from its end, where the fewer edits displace them.
+    """
     size, keys = len(line), set()
-    for length in range(max(LEAST_LENGTH, size - max_edits), size + 1):
-        longer = size - length
-        for i, (start, width) in enumerate(_segments(length, max_edits)):
-            # edits before the segment displace it; those after it must make up the rest
-            for moved in range(-max_edits, max_edits + 1):
-                at = start + moved
-                if abs(moved) + abs(longer - moved) <= max_edits and 0 <= at <= size - width:
-                    keys.add(xxhash.xxh64_intdigest(f"{length},{i},{line[at : at + width]}") - 2**63)
-    return sorted(keys)
+    at = bisect_right(_CLASSES, size) - 1
+    for least in _CLASSES[max(0, at - 1) : at + 1]:
+        edits = _edits(least, max_edits)
+        if least != _CLASSES[at] and size - edits >= _CLASSES[at]:
+            continue  # no line of the shorter class is near
+        width = least // (edits + 1)
+        for i in range(edits + 1):
+            moves = min(i, edits - i)
+            start = i * width if 2 * i <= edits else size - (edits + 1 - i) * width
+            for k in range(max(0, start - moves), min(size - width, start + moves) + 1):
+                keys.add(xxhash.xxh64_intdigest(line[k : k + width], least * 64 + i) & ~1 | (k != start))
+    return keys
+
+
+def _common(a: str, b: str, part: Callable[[str, int], str]) -> int:
+    """The greatest length at which parts of the strings, such as their starts, are equal."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if part(a, middle) == part(b, middle) else (low, middle - 1)
+    return low
 
 
 def within_edits(a: str, b: str, most: int) -> bool:
@@ -55,6 +88,12 @@ def within_edits(a: str, b: str, most: int) -> bool:
         a, b = b, a
     if len(b) - len(a) > most:
         return False
+    start = _common(a, b, lambda text, n: text[:n])
+    a, b = a[start:], b[start:]
+    end = _common(a, b, lambda text, n: text[len(text) - n :])
+    a, b = a[: len(a) - end], b[: len(b) - end]
+    if len(b) <= most:
+        return True
     width = 2 * most + 1
     full, last = (1 << width) - 1, 1 << (width - 1)
     places: dict[str, int] = {}
@@ -69,6 +108,8 @@ def within_edits(a: str, b: str, most: int) -> bool:
         right, left = down | ~(diagonal | up) & full, diagonal & up
         if j + most <= len(a):
             distance += not diagonal & last
+            if distance > 2 * most + len(b) - len(a):
+                return False  # the last row can't make up for it
         else:
             row = len(a) - j + most
             distance += (right >> row & 1) - (left >> row & 1)
@@ -89,41 +130,99 @@ def _saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _near(most: int):
+def _near(max_edits: int):
+    def near(a: str, b: str) -> bool:
+        return within_edits(a, b, allowed_edits(min(len(a), len(b)), max_edits))
+
     def verify(batches):
         for batch in batches:
-            yield batch.loc[[within_edits(a, b, most) for a, b in zip(batch["text_a"], batch["text_b"])], ["src", "dst"]]
+            yield batch.loc[[near(a, b) for a, b in zip(batch["text_a"], batch["text_b"])], ["src", "dst"]]
 
     return verify
 
 
-def _near_in_block(most: int):
-    """Links between lines of a block that are in different groups so far. A
-    block paired with itself has all of its rows on both sides."""
+def _letters(texts: pd.Series) -> np.ndarray:
+    """How often each text has the letters of each of 32 groups. An edit changes
+    two of the counts by one at most."""
+    codes = (np.frombuffer(t.encode("utf-32-le"), dtype="<u4") % LETTERS for t in texts)
+    return np.array([np.bincount(c, minlength=LETTERS) for c in codes], dtype=np.int32).reshape(-1, LETTERS)
+
 
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        group = dict(zip(block["label"], block["label"]))
+def _near_in_blocks(max_edits: int):
+    """Links between lines of a block that are in different groups so far, for
+    any number of blocks. A block paired with itself has all of its rows on both
+    sides."""
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        group = dict(zip(rows["label"], rows["label"]))
 
         def root(x):
             while group[x] != x:
                 x = group[x]
             return x
 
-        found = []
-        left, right = (block[block["side"] * sign <= 0].sort_values("size") for sign in (1, -1))
-        sizes = right["size"].to_numpy()
-        other = list(zip(right["line"], right["label"], right["text"]))
-        for line, label, size, text in zip(left["line"], left["label"], left["size"], left["text"]):
-            for k in range(*np.searchsorted(sizes, [size - most, size + most + 1])):
-                a, b = root(label), root(other[k][1])
-                if a != b and within_edits(text, other[k][2], most):
-                    group[a] = b
-                    found.append((line, other[k][0]))
+        found, compared = [], set()
+        rows = rows.sort_values(["key", "low", "high", "size"])
+        block = rows[["key", "low", "high"]].to_numpy()
+        starts = np.flatnonzero(np.r_[True, (block[1:] != block[:-1]).any(axis=1)])
+        lines, labels, sizes, sides = (rows[name].to_numpy() for name in ("line", "label", "size", "side"))
+        texts, counts = rows["text"].tolist(), _letters(rows["text"])
+        for start, end in zip(starts, [*starts[1:], len(rows)]):
+            right = start + np.flatnonzero(sides[start:end] >= 0)
+            right_sizes, right_labels, right_counts = sizes[right], labels[right], counts[right]
+            for i in start + np.flatnonzero(sides[start:end] <= 0):
+                most = allowed_edits(sizes[i], max_edits)
+                near = slice(*np.searchsorted(right_sizes, [sizes[i] - most, sizes[i] + 1 + most * (sides[i] != 0)]))
+                alike = np.abs(right_counts[near] - counts[i]).sum(axis=1) <= 2 * most
+                for k in right[near][alike & (right_labels[near] != labels[i])]:
+                    a, b = root(labels[i]), root(labels[k])
+                    pair = (min(lines[i], lines[k]), max(lines[i], lines[k]))
+                    if a == b or pair in compared:
+                        continue
+                    compared.add(pair)
+                    if within_edits(texts[i], texts[k], allowed_edits(min(sizes[i], sizes[k]), max_edits)):
+                        group[a] = b
+                        found.append((lines[i], lines[k]))
         return pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
 
     return compare
 
 
+def _packed_keys(max_edits: int, buckets: int):
+    """Keys and the lines that have them, packed by bucket: there are many for each line."""
+
+    def pack(batches):
+        for batch in batches:
+            batch = batch.drop_duplicates("line")
+            each = [line_keys(text, max_edits) for text in batch["text"]]
+            sizes = [len(keys) for keys in each]
+            keys = np.fromiter((k for keys in each for k in keys), dtype=np.uint64, count=sum(sizes))
+            rows = np.stack([keys, np.repeat(batch["line"].to_numpy(), sizes).view(np.uint64)], axis=1)
+            bucket = (keys >> np.uint64(32)) % np.uint64(buckets)
+            order = np.argsort(bucket, kind="stable")
+            names, starts = np.unique(bucket[order], return_index=True)
+            yield pd.DataFrame({"bucket": names.astype(np.int32), "packed": [part.tobytes() for part in np.split(rows[order], starts[1:])] if len(names) else []})
+
+    return pack
+
+
+def _meetings(bucket: pd.DataFrame) -> pd.DataFrame:
+    """Lines that share a key which is a segment of one of them, the hub. The
+    key is null if it joins two lines only."""
+    keys, lines = np.frombuffer(b"".join(bucket["packed"]), dtype=np.uint64).reshape(-1, 2).T
+    order = np.argsort(keys)
+    keys, lines = keys[order], lines[order].view(np.int64)
+    whole = keys >> np.uint64(1)
+    starts = np.flatnonzero(np.r_[True, whole[1:] != whole[:-1]])
+    sizes = np.diff(np.r_[starts, len(keys)])
+    used = (sizes > 1) & (keys[starts] & np.uint64(1) == 0)
+    rows = np.repeat(used, sizes)
+    met = pd.DataFrame({"key": whole[rows].view(np.int64), "hub": np.repeat(lines[starts[used]], sizes[used]), "line": lines[rows]}).drop_duplicates()
+    members = met.groupby("key")["line"].transform("size")
+    pairs = met[(members == 2) & (met["hub"] != met["line"])].drop_duplicates(["hub", "line"])
+    return pd.concat([met[members > 2].astype({"key": "Int64"}), pairs.assign(key=pd.array([None] * len(pairs), dtype="Int64"))])
+
+
 def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Groups of near lines: ``v``, a line's name, and ``label``, the least name
     in its group. Lines without a near one are not listed.
@@ -133,22 +232,12 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS, block_rows: int = B
     then still in different groups are searched pair by pair, in blocks.
     """
     long = lines.filter(F.length("text") >= LEAST_LENGTH)
-
-    def keyed(batches):
-        for batch in batches:
-            batch = batch.drop_duplicates("line")
-            yield pd.DataFrame({"line": batch["line"], "keys": [line_keys(text, max_edits) for text in batch["text"]]})
-
     ship_library(lines.sparkSession)
-    keys = _saved(long.select("line", "text").mapInPandas(keyed, "line bigint, keys array<bigint>"), "line-keys").select("line", F.explode("keys").alias("key"))
-    ends = [f("line").alias(name) for f, name in ((F.min, "hub"), (F.max, "last"), (F.bit_or, "some"), (F.bit_and, "every"))]
-    groups = _saved(keys.groupBy("key").agg(*ends).filter("hub != last"), "line-groups")
-    # Most keys join two lines only, which are then the least and the greatest. A
-    # third line has bits that those two don't explain, but for a chance of 2^-32.
-    larger = groups.filter("some != (hub | last) or every != (hub & last)").select("key", "hub")
-    shared = _saved(keys.join(larger, "key").distinct(), "shared-line-keys")
-    firsts = groups.select("hub", F.col("last").alias("line")).unionByName(shared.filter("line != hub").select("hub", "line"))
-    pairs = _saved(firsts.select(F.col("hub").alias("src"), F.col("line").alias("dst")).distinct(), "line-pairs")
+    buckets = long.count() // BUCKET_LINES + 1
+    packed = long.select("line", "text").mapInPandas(_packed_keys(max_edits, buckets), "bucket int, packed binary")
+    met = _saved(packed.groupBy("bucket").applyInPandas(_meetings, "key bigint, hub bigint, line bigint"), "line-meetings")
+    shared = met.filter("key is not null").select("key", "line")
+    pairs = _saved(met.filter("line != hub").select(F.col("hub").alias("src"), F.col("line").alias("dst")).distinct(), "line-pairs")
     used = pairs.select(F.col("src").alias("line")).unionByName(pairs.select(F.col("dst").alias("line"))).distinct()
     texts = _saved(long.select("line", "text").join(used, "line", "left_semi").dropDuplicates(["line"]), "line-texts")
 
@@ -164,9 +253,14 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS, block_rows: int = B
     apart = shared.join(labels, "line", "left").withColumn("label", F.coalesce("label", "line"))
     open_keys = (
         apart.groupBy("key")
-        .agg(F.min("label").alias("least"), F.max("label").alias("most"), F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("parts"))
+        .agg(
+            F.min("label").alias("least"), F.max("label").alias("most"), F.bit_xor(F.xxhash64("line")).alias("who"),
+            F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("parts"),
+        )
         .filter("least != most")
-        .select("key", "parts")
+        .groupBy("who", "parts")  # keys with the same lines say the same
+        .agg(F.min("key").alias("key"), F.min("least").alias("least"))
+        .select("key", "parts", "least")
     )
     own = F.pmod(F.xxhash64("line"), F.col("parts")).cast("int")
     blocks = (
@@ -178,9 +272,11 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS, block_rows: int = B
             "key", "line", "label", "text", F.length("text").alias("size"),
             F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
             F.signum(F.col("own") - F.col("other")).cast("int").alias("side"),
+            F.when(F.col("parts") == 1, F.pmod(F.xxhash64("least"), F.lit(8 * buckets))).alias("together"),
         )
     )
-    more = blocks.groupBy("key", "low", "high").applyInPandas(_near_in_block(max_edits), "src bigint, dst bigint")
+    task = F.coalesce("together", F.xxhash64("key", "low", "high"))  # small keys share a task, so that lines with many common keys are compared once
+    more = blocks.groupBy(task.alias("task")).applyInPandas(_near_in_blocks(max_edits), "src bigint, dst bigint")
     return connected_components(_saved(links.unionByName(more), "all-line-links"))
 
 

@@ -69,5 +69,5 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Which lines of each document repeat earlier ones, give or take one character."""
+    """Which lines of each document repeat earlier ones, give or take a changed word in a long line."""
     return linededup.repeated_lines(read_table(spark, folder, "documents"))

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from obsflow.llm.linededup import LEAST_LENGTH, line_keys, near_lines, repeated_lines, within_edits, without_repeated_lines
+from obsflow.llm.linededup import LEAST_LENGTH, MAX_EDITS, allowed_edits, line_keys, near_lines, repeated_lines, within_edits, without_repeated_lines
 
 
 def distance(a, b):
@@ -39,8 +39,30 @@ def test_distance_and_keys():
         b, most = edited(rnd, a, rnd.randint(0, 4)), rnd.randint(1, 3)
         near = distance(a, b) <= most
         assert within_edits(a, b, most) == near
-        if near and min(len(a), len(b)) >= LEAST_LENGTH:
-            assert set(line_keys(a, most)) & set(line_keys(b, most))
+
+
+def test_near_lines_share_a_segment():
+    rnd, met = random.Random(3), 0
+    for _ in range(3000):
+        a = "".join(rnd.choices("abcdefgh", k=rnd.randint(LEAST_LENGTH, 420)))
+        b = edited(rnd, a, rnd.randint(1, allowed_edits(len(a))))
+        shorter = min(len(a), len(b))
+        if shorter >= LEAST_LENGTH and within_edits(a, b, allowed_edits(shorter)):
+            met += 1
+            for x, y in ((a, b), (b, a)):
+                assert {k for k in line_keys(x) if k % 2 == 0} & {k & ~1 for k in line_keys(y)}
+    assert met > 2500
+
+
+def test_long_lines_with_a_changed_word_repeat(spark):
+    rnd = random.Random(6)
+    words = ["".join(rnd.choices("abcdefghij", k=rnd.randint(3, 8))) for _ in range(100)]
+    rows = []
+    for d, length in enumerate((30, 60, 100)):
+        line = rnd.choices(words, k=length)
+        rows += [(2 * d, " ".join(line)), (2 * d + 1, " ".join([*line[:17], "zzzzzzzz", *line[18:]]))]
+    got = {r.doc_id: r.repeated for r in repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {d: [0] * (d % 2) for d, _ in rows}
 
 
 def brute_force(rows):
@@ -55,7 +77,8 @@ def brute_force(rows):
 
     for i, a in enumerate(names):
         for b in names[i + 1 :]:
-            if min(len(a), len(b)) >= LEAST_LENGTH and abs(len(a) - len(b)) < 2 and root(a) != root(b) and distance(a, b) <= 1:
+            shorter = min(len(a), len(b))
+            if shorter >= LEAST_LENGTH and abs(len(a) - len(b)) <= MAX_EDITS and root(a) != root(b) and distance(a, b) <= allowed_edits(shorter):
                 group[root(a)] = root(b)
     seen, repeated = set(), {}
     for _, doc, i, line in places:
@@ -67,10 +90,11 @@ def brute_force(rows):
 
 @pytest.mark.parametrize("block_rows", [500, 3])
 def test_repeated_lines_equal_brute_force(spark, block_rows, monkeypatch):
-    monkeypatch.setattr(near_lines, "__defaults__", (1, block_rows))
+    monkeypatch.setattr(near_lines, "__defaults__", (MAX_EDITS, block_rows))
     rnd = random.Random(4)
     stock = ["".join(rnd.choices("abcdé ", k=rnd.randint(3, 40))) for _ in range(12)]
-    rows = [(d, "\n".join(edited(rnd, rnd.choice(stock), rnd.randint(0, 2)) for _ in range(rnd.randint(1, 8)))) for d in range(1, 50)]
+    stock += ["".join(rnd.choices("abcdé ", k=rnd.randint(40, 130))) for _ in range(6)]
+    rows = [(d, "\n".join(edited(rnd, rnd.choice(stock), rnd.randint(0, 4)) for _ in range(rnd.randint(1, 8)))) for d in range(1, 50)]
     rows += [(50, None), (51, ""), (52, "\n\n"), (53, rows[3][1])]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id bigint, text string, line int")
     want = brute_force(rows)

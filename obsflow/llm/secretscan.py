@@ -5,7 +5,8 @@ hexadecimal strings; what they find is always reported. Other strings near
 words such as "auth" or "credential" are measured: a Zstandard compressor,
 primed with a dictionary of common identifiers, compresses the surrounding text
 with and without the string. Names and repeated values add few bytes, while
-random keys add nearly all of theirs and are reported as novel.
+random keys add nearly all of theirs and are reported as novel. A run of such
+strings, like the lines of a private key, is followed to its end.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from obsflow.session import ship_library
 
 KINDS = ("assign", "access", "hex", "novel")
 CONTEXT = 1000  # characters before a string that it is compared with
-NEAR = 60  # characters between a sensitive word and the string's start
+NEAR = 60  # characters between a sensitive word, or the string before, and the string's start
 LEAST_LENGTH = 16
 NOVELTY = 0.55  # least share of a string's bytes that it adds
 
@@ -32,6 +33,7 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _SENSITIVE_WORDS = (*_ASSIGN_WORDS, "auth", "bearer", "credential", "private key", "private_key", "passphrase", "signature", "access key", "access_key")
 _SENSITIVE = re.compile("|".join(_SENSITIVE_WORDS), re.I | re.A)
 _STRING = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % LEAST_LENGTH)
+_LAST_LINE = re.compile(r"\s{1,20}([A-Za-z0-9+/]{1,%d}={0,2})\s{1,20}-----END" % (LEAST_LENGTH - 1))  # of a key block
 
 # Identifiers and literals that code is full of; strings made of them are no secrets.
 _IDENTIFIERS = """
@@ -66,14 +68,17 @@ def find_secrets(text: str, compressor: zstandard.ZstdCompressor) -> tuple[list[
     novel, seen = [], 0
     if any(word in lower for word in _SENSITIVE_WORDS):
         for word in _SENSITIVE.finditer(text):
+            near = word.end() + NEAR
             for m in _STRING.finditer(text, max(seen, word.end())):
-                if m.start() > word.end() + NEAR:
+                if m.start() > near:
                     break
-                seen = m.end()
-                mixed = any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
+                seen, near = m.end(), m.end() + NEAR
                 free = not any(s < m.end() and m.start() < e for _, s, e in base)
+                mixed = any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
                 if mixed and free and novelty(compressor, text[max(0, m.start() - CONTEXT) : m.start()], m[0]) >= NOVELTY:
                     novel.append(("novel", *m.span()))
+                    if rest := _LAST_LINE.match(text, m.end()):
+                        novel.append(("novel", *rest.span(1)))
     return base, novel
 
 

@@ -25,6 +25,7 @@ CONTEXT = 1000  # characters before a string that it is compared with
 NEAR = 60  # characters between a sensitive word, or the string before, and the string's start
 LEAST_LENGTH = 16
 NOVELTY = 0.55  # least share of a string's bytes that it adds
+WORD_NOVELTY = 0.62  # the same for strings without a digit, which are often names; about 1% of random ones of 16 letters add less
 
 _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ASSIGN = re.compile(r"(?:password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]+)", re.I | re.A)
@@ -74,8 +75,8 @@ def find_secrets(text: str, compressor: zstandard.ZstdCompressor) -> tuple[list[
                     break
                 seen, near = m.end(), m.end() + NEAR
                 free = not any(s < m.end() and m.start() < e for _, s, e in base)
-                mixed = any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
-                if mixed and free and novelty(compressor, text[max(0, m.start() - CONTEXT) : m.start()], m[0]) >= NOVELTY:
+                least = NOVELTY if any(c.isdigit() for c in m[0]) else WORD_NOVELTY
+                if free and novelty(compressor, text[max(0, m.start() - CONTEXT) : m.start()], m[0]) >= least:
                     novel.append(("novel", *m.span()))
                     if rest := _LAST_LINE.match(text, m.end()):
                         novel.append(("novel", *rest.span(1)))

@@ -58,7 +58,7 @@ def _sketch(batches):
             low = found[:SKETCH]
             keys.append(mix64(low[:-1] * np.uint64(3) + low[1:]).view(np.int64))
             groups = (found >> np.uint64(20)).astype(np.int64) % GROUPS
-            counts.append(np.minimum(np.bincount(groups, minlength=GROUPS), 65535).astype("<u2").tobytes())
+            counts.append(np.bincount(groups, minlength=GROUPS).astype("<u4").tobytes())
         yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "name": names, "keys": keys, "counts": counts})
 
 
@@ -109,7 +109,7 @@ class CountTree:
 
 
 def _vectors(column: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(column), dtype="<u2").reshape(-1, GROUPS)
+    return np.frombuffer(b"".join(column), dtype="<u4").reshape(-1, GROUPS)
 
 
 def _tree_pairs(block: pd.DataFrame) -> pd.DataFrame:

@@ -3,8 +3,11 @@
 import os
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from obsflow.llm import neardup
 from obsflow.llm.neardup import near_copy_groups
 
 
@@ -64,3 +67,9 @@ def test_odd_rows(spark, odd):
 
 def test_empty_table(spark):
     assert near_copy_groups(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_counts_of_large_sets_are_whole(monkeypatch):
+    monkeypatch.setattr(neardup, "shingle_set", lambda text: np.arange(70_000, dtype=np.uint64))  # all in one group
+    sketch = next(neardup._sketch([pd.DataFrame({"doc_id": [1], "text": ["any"]})]))
+    assert neardup._vectors(sketch["counts"]).sum() == 70_000

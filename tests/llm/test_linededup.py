@@ -39,6 +39,9 @@ def test_distance_and_keys():
         b, most = edited(rnd, a, rnd.randint(0, 4)), rnd.randint(1, 3)
         near = distance(a, b) <= most
         assert within_edits(a, b, most) == near
+        shorter = min(len(a), len(b))
+        if shorter >= LEAST_LENGTH and distance(a, b) <= allowed_edits(shorter):
+            assert {k >> 1 for k in line_keys(a)} & {k >> 1 for k in line_keys(b)}
 
 
 def test_near_lines_share_a_segment():

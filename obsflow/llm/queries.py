@@ -8,16 +8,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from obsflow.llm import (
+    convtree,
     decontamination,
     linededup,
     lzprint,
     mixing,
     neardup,
     personaldata,
+    resampling,
     secretscan,
     sharding,
     tokenfiles,
     toxicity,
+    vectorsearch,
 )
 from obsflow.session import read_table
 
@@ -71,3 +74,19 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Which lines of each document repeat earlier ones, give or take a changed word in a long line."""
     return linededup.repeated_lines(read_table(spark, folder, "documents"))
+
+
+def conversation_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Which beginnings conversations share, and how many words that saves."""
+    return convtree.conversation_tree(read_table(spark, folder, "conversations"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a twentieth of the documents, those most like the benchmark's texts more often."""
+    return resampling.draw_like_target(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five greatest inner products with all embeddings, for every fiftieth."""
+    vectors = read_table(spark, folder, "embeddings").selectExpr("vec_id as id", "embedding as vector")
+    return vectorsearch.top_products(vectors, vectors.filter("id % 50 = 0"))

@@ -148,6 +148,28 @@ def is_searchable(vector: Column, dim: int = VECTOR_DIM) -> Column:
     )
 
 
+def match_payloads(points: DataFrame, anomalies: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
+    """Each distinct payload that the anomalies give, with the ``id`` of its
+    current point: the smallest id of a searchable point with an equal payload,
+    null if there is none. One aggregate over both tables; no vector is moved."""
+    wanted = describe_anomalies(anomalies).select(point_payload().alias("payload"), F.lit(None).cast("bigint").alias("id"))
+    stored = points.filter(is_searchable(F.col("vector"), dim)).select("payload", "id")
+    both = wanted.withColumn("wanted", F.lit(True)).unionByName(stored.withColumn("wanted", F.lit(False)))
+    return both.groupBy("payload").agg(F.min("id").alias("id"), F.max("wanted").alias("wanted")).filter("wanted").drop("wanted")
+
+
+def payload_order() -> tuple[Column, ...]:
+    """Payloads by time (the text None last), observation, type and value."""
+    time = F.col("payload.event_time")
+    return (
+        time == F.lit("None"),
+        time,
+        F.col("payload.observation_id").asc_nulls_last(),
+        F.col("payload.anomaly_type"),
+        F.col("payload.metric_value"),
+    )
+
+
 def expected_context(payload: Column) -> Column:
     kind = payload["anomaly_type"]
     metric = F.when(kind == F.lit("Tachycardia"), F.lit("Heart rate")).otherwise(F.lit("SpO2"))

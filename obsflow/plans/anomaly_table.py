@@ -18,7 +18,7 @@ from obsflow.operators.points import (
 )
 from obsflow.operators.search import result_bound, top_k_search, with_payload
 from obsflow.plans.common import load, run_namespace, run_root
-from obsflow.plans.pipelines import vectorize
+from obsflow.plans.pipelines import refresh_collection, vectorize
 from obsflow.schemas import ANOMALY_DDL, READING_COLUMNS
 from obsflow.sources.collection import ensure_collection
 from obsflow.sources.tables import publish_version, register_table, write_partitioned_table
@@ -116,6 +116,17 @@ def vectorize_anomaly_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(name)
 
 
+def refresh_point_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the folder's points in step with the anomaly table, embedding only
+    what has no point yet; return the refreshed collection."""
+    root = run_root(spark, "refreshed")
+    name = f"{run_namespace()}.anomaly_points"
+    encoder = load_sentence_model(load(spark, folder, "encoder_files"))
+    ensure_collection(spark, name, f"{folder}/anomaly_points.parquet", encoder.name, encoder.dim)
+    refresh_collection(spark, _anomalies(spark, folder), name, f"{root}/table", encoder)
+    return spark.table(name)
+
+
 def text_search_hashed_points(spark: SparkSession, folder: str) -> DataFrame:
     """Encode each request's text with the hashing encoder and return its
     nearest sentences of the hashed collection built from the anomaly table."""

@@ -10,17 +10,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from obsflow.functions.sentences import describe_anomalies
 from obsflow.operators.anomaly_table import has_anomalies
 from obsflow.operators.fhir import messages_to_readings, publishable, to_messages, to_observations
-from obsflow.operators.points import assign_ordinal_ids, build_points
+from obsflow.operators.points import assign_ordinal_ids, build_points, match_payloads, payload_order
 from obsflow.rules import DEFAULT_RULES, detect_anomalies
 from obsflow.schemas import READING_COLUMNS
 from obsflow.sources.collection import ensure_collection, upsert_points
 from obsflow.sources.messages import TopicSource, publish_messages, read_message_stream, read_messages
-from obsflow.sources.tables import append_batch, append_micro_batch, ensure_anomaly_table
+from obsflow.sources.tables import append_batch, append_micro_batch, ensure_anomaly_table, switch_version, write_version
 
 DEFAULT_TRIGGER = "5 seconds"
 
@@ -91,6 +92,28 @@ def vectorize(
     return True
 
 
+def refresh_collection(spark: SparkSession, anomalies: DataFrame, collection: str, root: str, encoder) -> tuple[int, int]:
+    """Bring a collection in step with the anomalies; returns how many points
+    were added and removed.
+
+    One point stays for each distinct payload. Only payloads without a current
+    point are embedded, under ids that run on from the greatest one; stale,
+    repeated and unusable points go. The new content is a new version of the table
+    under ``root``; when nothing has changed, nothing is written.
+    """
+    points = spark.table(collection)
+    matched = spark.read.parquet(write_version(match_payloads(points, anomalies, encoder.dim), f"{root}-matched"))
+    kept, missing = matched.filter("id is not null").select("id"), matched.filter("id is null").select("payload")
+    greatest, total = points.agg(F.max("id"), F.count(F.lit(1))).first()
+    added, removed = missing.count(), total - kept.count()
+    if not added and not removed:
+        return 0, 0
+    numbered = assign_ordinal_ids(missing, payload_order())
+    new = numbered.select((F.col("id") + (greatest or 0)).alias("id"), encoder.vector(F.col("payload.context")).alias("vector"), "payload")
+    switch_version(spark, collection, write_version(points.join(kept, "id", "left_semi").unionByName(new), root))
+    return added, removed
+
+
 def publish_readings(readings: DataFrame, sink: TopicSource, partitions: int = 12) -> None:
     """Encode readings as FHIR Observation messages keyed by patient and write them."""
     messages = to_messages(to_observations(publishable(readings)), keep=("event_time",))

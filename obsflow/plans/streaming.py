@@ -5,13 +5,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from obsflow.plans import ward
 from obsflow.plans.common import run_namespace, run_root
 from obsflow.plans.pipelines import start_ingest
 from obsflow.schemas import ANOMALY_SCHEMA, READINGS_SCHEMA
 from obsflow.session import ensure_utc
 from obsflow.sources.messages import TopicSource, read_message_stream
 from obsflow.sources.tables import ensure_table
-from obsflow.streaming import jobs
+from obsflow.streaming import jobs, vitals
 
 
 def _stream_of(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
@@ -82,3 +83,30 @@ def stream_publish_messages(spark: SparkSession, folder: str) -> DataFrame:
     query.awaitTermination()
     return spark.read.parquet(f"{root}/topic").select("key", "value")
 
+
+def stream_paired_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Pair heart rates and saturations on the readings stream, each pair written
+    once no late reading can change it, and the last ones at the end of the input."""
+    root = run_root(spark, "stream-pairs")
+    readings = _stream_of(spark, folder, "vital_readings", READINGS_SCHEMA)
+    vitals.start_paired_status(readings, f"{root}/pairs", f"{root}/checkpoint", available_now=True).awaitTermination()
+    return vitals.all_pairs_at_end(spark, f"{root}/pairs", f"{root}/checkpoint")
+
+
+def hourly_vitals_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Each patient's heart rate and saturation per hour, from the readings stream."""
+    root = run_root(spark, "stream-hours")
+    readings = _stream_of(spark, folder, "vital_readings", READINGS_SCHEMA)
+    vitals.start_hourly_vitals(readings, f"{root}/hours", f"{root}/checkpoint", available_now=True).awaitTermination()
+    return vitals.all_hours_at_end(spark, f"{root}/hours", f"{root}/checkpoint")
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB): the batch reports over readings at most two days late.
+# --------------------------------------------------------------------------
+
+_COUNTING = "(SELECT * FROM vital_readings WHERE received_at <= event_time + INTERVAL 48 HOUR)"
+
+STREAM_PAIRED_STATUS_SQL = ward.PAIRED_PATIENT_STATUS_SQL.replace("vital_readings", _COUNTING)
+
+HOURLY_VITALS_STREAM_SQL = ward.HOURLY_VITALS_SQL.replace("vital_readings", _COUNTING)

@@ -90,22 +90,3 @@ def upsert_points(
     check_points(incoming, dim)
     kept = current.join(incoming.select("id"), "id", "left_anti")
     switch_version(spark, name, write_version(kept.unionByName(incoming), root))
-
-
-def upsert_to_store(points: DataFrame, client_factory, batch_size: int = 256) -> None:
-    """Send points to an external vector store in bounded batches, one
-    connection per task. ``client_factory()`` returns an object with
-    ``upsert(list_of_points)``; it is created on the executors."""
-
-    def send(rows):
-        client = client_factory()
-        batch = []
-        for r in rows:
-            batch.append({"id": r["id"], "vector": list(r["vector"]), "payload": r["payload"].asDict()})
-            if len(batch) >= batch_size:
-                client.upsert(batch)
-                batch = []
-        if batch:
-            client.upsert(batch)
-
-    points.foreachPartition(send)

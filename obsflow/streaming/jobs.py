@@ -148,44 +148,3 @@ def run_batches(query_factory, batches: int, poll_seconds: float = 0.2, timeout_
         time.sleep(poll_seconds)
     query.stop()
     return query
-
-
-def paired_status_stream(
-    readings: DataFrame, tolerance_seconds: float = 0.5, lateness: str = "2 days"
-) -> DataFrame:
-    """Pair HR readings with the next SpO2 reading of the same patient within
-    ``tolerance_seconds`` on a stream: a watermarked left-outer interval join,
-    then the earliest partner (ties to the least value) per distinct HR
-    reading. A pair is final, and emitted, once the watermark (``lateness``
-    behind the latest event time of both vitals) has passed its HR time, so
-    readings up to ``lateness`` late still find their partner; unmatched HR
-    readings are emitted with a null SpO2 at that point."""
-    tol_ms = int(round(tolerance_seconds * 1000))
-    complete = (
-        F.col("patient_id").isNotNull() & F.col("metric_value").isNotNull() & F.col("event_time").isNotNull()
-    )
-    hr = readings.filter(complete & (F.col("loinc_code") == "8867-4")).select(
-        F.col("patient_id").alias("hr_patient"),
-        F.col("observation_id").alias("hr_id"),
-        F.col("event_time").alias("hr_time"),
-        F.col("metric_value").alias("heart_rate"),
-    ).withWatermark("hr_time", lateness)
-    sp = readings.filter(complete & (F.col("loinc_code") == "59408-5")).select(
-        F.col("patient_id").alias("sp_patient"),
-        F.col("event_time").alias("sp_time"),
-        F.col("metric_value").alias("sp_value"),
-    ).withWatermark("sp_time", lateness)
-    cond = F.expr(
-        f"sp_patient = hr_patient AND sp_time >= hr_time AND sp_time <= hr_time + INTERVAL {tol_ms} MILLISECONDS"
-    )
-    joined = hr.join(sp, cond, "leftOuter")
-    partner = F.when(F.col("sp_time").isNotNull(), F.struct(F.col("sp_time").alias("t"), F.col("sp_value").alias("v")))
-    best = joined.groupBy("hr_patient", "hr_id", "hr_time", "heart_rate").agg(F.min(partner).alias("p"))
-    critical = (F.col("heart_rate") >= 110) | F.coalesce(F.col("p.v") <= 89, F.lit(False))
-    return best.select(
-        F.col("hr_patient").alias("patient_id"),
-        F.col("hr_time").alias("event_time"),
-        "heart_rate",
-        F.col("p.v").alias("spo2"),
-        F.when(critical, F.lit("CRITICAL")).otherwise(F.lit("NORMAL")).alias("status"),
-    )

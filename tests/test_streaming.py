@@ -116,29 +116,6 @@ def test_stream_dedup_keeps_first_occurrences(spark):
     assert spark.read.parquet(f"{root}/out").count() == 3
 
 
-def test_paired_status_stream_equals_batch(spark):
-    from obsflow.operators.timeseries import patient_status
-
-    root = tempfile.mkdtemp(prefix="pairs-")
-    rows = []
-    for i in range(120):
-        t = T0 + timedelta(seconds=i)
-        rows.append(("PAT-1", f"hr-{i}", "8867-4", 100 + i % 30, t, t))
-        if i % 7:
-            rows.append(("PAT-1", f"sp-{i}", "59408-5", 85 + i % 10, t + timedelta(milliseconds=(i * 37) % 700), t))
-    df = spark.createDataFrame(rows, READINGS_SCHEMA)
-    df.coalesce(1).write.parquet(f"{root}/in")
-    # Later readings of both vitals move the watermark past every pair above.
-    for d in (3, 4, 5):
-        later = [("PAT-9", f"hr-{d}", "8867-4", 80, T0 + timedelta(days=d), T0),
-                 ("PAT-9", f"sp-{d}", "59408-5", 97, T0 + timedelta(days=d), T0)]
-        spark.createDataFrame(later, READINGS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/in")
-    stream = read_message_stream(spark, TopicSource(path=f"{root}/in", schema=READINGS_SCHEMA, options={"maxFilesPerTrigger": "1"}))
-    jobs.start_append(jobs.paired_status_stream(stream), f"{root}/out", f"{root}/ckpt", available_now=True).awaitTermination()
-    got = spark.read.parquet(f"{root}/out").filter("patient_id = 'PAT-1'")
-    assert _sorted(got.collect()) == _sorted(patient_status(df).collect())
-
-
 def test_stream_batch_and_rewrite_share_a_table(spark):
     root = tempfile.mkdtemp(prefix="shared-")
     _topic(spark, f"{root}/topic")

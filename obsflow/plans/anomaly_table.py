@@ -21,7 +21,7 @@ from obsflow.plans.common import load, run_namespace, run_root
 from obsflow.plans.pipelines import refresh_collection, vectorize
 from obsflow.schemas import ANOMALY_DDL, READING_COLUMNS
 from obsflow.sources.collection import ensure_collection
-from obsflow.sources.tables import publish_version, register_table, write_partitioned_table
+from obsflow.sources.tables import register_table, rewrite_table, write_partitioned_table
 
 ANOMALIES = "critical_vitals"
 
@@ -67,7 +67,7 @@ def deduplicate_anomaly_table(spark: SparkSession, folder: str) -> DataFrame:
     root = run_root(spark, "dedup")
     name = f"{run_namespace()}.critical_vitals"
     register_table(spark, name, ANOMALY_DDL, f"{folder}/{ANOMALIES}.parquet")
-    publish_version(ops.deduplicate(spark.table(name)), name, root)
+    rewrite_table(spark, name, ops.deduplicate, root)
     return spark.table(name)
 
 

@@ -46,8 +46,8 @@ def start_ingest(
 
     The table is created if absent. Each micro-batch is committed once, so a
     restart on its checkpoint resumes with no loss and no repeats. Batch jobs
-    may append to the same table meanwhile, and it may be rewritten while the
-    stream is stopped. Keep one checkpoint per table.
+    may append to the same table meanwhile, and it may be rewritten or compacted.
+    Keep one checkpoint per table.
     ``available_now`` processes everything present and stops (backfill);
     otherwise a micro-batch starts every ``processing_time``.
     """

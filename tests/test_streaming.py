@@ -12,7 +12,7 @@ from obsflow.plans.anomaly_table import deduplicate_anomaly_table
 from obsflow.plans.pipelines import anomalies_from_messages, ingest_batch, start_ingest
 from obsflow.schemas import ANOMALY_SCHEMA, MESSAGE_SCHEMA, READINGS_SCHEMA
 from obsflow.sources.messages import TopicSource, read_message_stream
-from obsflow.sources.tables import ensure_table, publish_version
+from obsflow.sources.tables import ensure_table, rewrite_table
 from obsflow.streaming import jobs
 
 T0 = datetime(2026, 3, 2, 10, 0, tzinfo=timezone.utc)
@@ -129,13 +129,13 @@ def test_stream_batch_and_rewrite_share_a_table(spark):
     once = stream()
     ingest_batch(spark, source, table)
     assert _sorted(spark.table(table).collect()) == sorted(once * 2, key=repr)
-    publish_version(deduplicate(spark.table(table)), table, f"{root}/versions")
+    rewrite_table(spark, table, deduplicate, f"{root}/versions")
     assert _sorted(spark.table(table).collect()) == once
     assert stream() == once
     _write_messages(spark, f"{root}/topic", [_message(500, "8867-4", 150)] * 2, "three")
     later = stream()
     assert len(later) == len(once) + 2 and set(once) < set(later)
-    publish_version(deduplicate(spark.table(table)), table, f"{root}/versions")
+    rewrite_table(spark, table, deduplicate, f"{root}/versions")
     assert len(stream()) == len(once) + 1
 
 

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obsflow.llm.spans import overlaps
 from obsflow.session import fresh_path, ship_library
 
 KINDS = ("email", "ip", "card", "phone")
@@ -134,8 +135,8 @@ def scan_text(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, in
             if start < m.start():
                 voted.append(("email", start, end := m.end(), _votes(text, "email", start, end, False), False))
     voted += [("phone", *m.span(), _votes(text, "phone", *m.span(), False), False) for m in _LOCAL_PHONE.finditer(text)]
-    taken = sorted((start, end) for _, start, end in strict)
-    free = [v for v in voted if v[4] or not any(s < v[2] and v[1] < e for s, e in taken)]
+    taken = overlaps((start, end) for _, start, end in strict)
+    free = [v for v in voted if v[4] or not taken(v[1], v[2])]
     return _in_order(strict), free
 
 

@@ -18,10 +18,11 @@ import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
 
+from obsflow.llm.spans import overlaps
 from obsflow.session import ship_library
 
 KINDS = ("assign", "access", "hex", "novel")
-CONTEXT = 1000  # characters before a string that it is compared with
+CONTEXT = 1000  # characters on each side of a string that it is compared with
 NEAR = 60  # characters between a sensitive word, or the string before, and the string's start
 LEAST_LENGTH = 16
 NOVELTY = 0.55  # least share of a string's bytes that it adds
@@ -51,9 +52,9 @@ def _primed() -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(_IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
 
-def novelty(compressor: zstandard.ZstdCompressor, before: str, string: str) -> float:
-    """The share of a string's bytes that it adds to the compressed text before it."""
-    context = before.encode("utf-8", "surrogatepass")
+def novelty(compressor: zstandard.ZstdCompressor, around: str, string: str) -> float:
+    """The share of a string's bytes that it adds to the compressed text around it."""
+    context = around.encode("utf-8", "surrogatepass")
     more = len(compressor.compress(context + string.encode())) - len(compressor.compress(context))
     return more / len(string)
 
@@ -68,15 +69,15 @@ def find_secrets(text: str, compressor: zstandard.ZstdCompressor) -> tuple[list[
     base.sort(key=lambda s: (s[1], KINDS.index(s[0])))
     novel, seen = [], 0
     if any(word in lower for word in _SENSITIVE_WORDS):
+        taken = overlaps((start, end) for _, start, end in base)
         for word in _SENSITIVE.finditer(text):
-            near = word.end() + NEAR
-            for m in _STRING.finditer(text, max(seen, word.end())):
-                if m.start() > near:
-                    break
+            seen, near = max(seen, word.end()), word.end() + NEAR
+            while seen <= near and (start := _STRING.search(text, seen, near + LEAST_LENGTH)):
+                m = _STRING.match(text, start.start())  # all of it; the search ends where no string may begin
                 seen, near = m.end(), m.end() + NEAR
-                free = not any(s < m.end() and m.start() < e for _, s, e in base)
+                around = text[max(0, m.start() - CONTEXT) : m.start()] + text[m.end() : m.end() + CONTEXT]
                 least = NOVELTY if any(c.isdigit() for c in m[0]) else WORD_NOVELTY
-                if free and novelty(compressor, text[max(0, m.start() - CONTEXT) : m.start()], m[0]) >= least:
+                if not taken(*m.span()) and novelty(compressor, around, m[0]) >= least:
                     novel.append(("novel", *m.span()))
                     if rest := _LAST_LINE.match(text, m.end()):
                         novel.append(("novel", *rest.span(1)))

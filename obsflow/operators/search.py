@@ -18,6 +18,7 @@ task holds two blocks, never a whole collection or a whole group.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -125,17 +126,15 @@ def _rank(candidates: DataFrame, group: str, item: str, limit_col: str | None =
     return ranked.filter(F.col("rank") <= F.lit(k))
 
 
-def _query_chunks(runnable: DataFrame) -> list[list]:
-    """Request sets of at most ``MAX_QUERIES_PER_PASS`` rows (by a bounded
-    fetch; a larger set is split by a hash of the request id)."""
+def _query_chunks(runnable: DataFrame) -> tuple[int, Iterator[list]]:
+    """The number of request sets of about ``MAX_QUERIES_PER_PASS`` rows, and the
+    sets, each fetched when it is asked for (by a hash of the request id)."""
     head = runnable.limit(MAX_QUERIES_PER_PASS + 1).collect()
-    if not head:
-        return []
     if len(head) <= MAX_QUERIES_PER_PASS:
-        return [head]
+        return min(len(head), 1), iter([head] if head else [])
     chunks = math.ceil(runnable.count() / MAX_QUERIES_PER_PASS)
-    keyed = runnable.withColumn("_chunk", F.pmod(F.xxhash64("query_id"), F.lit(chunks)))
-    return [keyed.filter(F.col("_chunk") == c).drop("_chunk").collect() for c in range(chunks)]
+    chunk = F.pmod(F.xxhash64("query_id"), F.lit(chunks))
+    return chunks, (rows for c in range(chunks) if (rows := runnable.filter(chunk == c).collect()))
 
 
 def top_k_search(
@@ -147,11 +146,16 @@ def top_k_search(
 ) -> DataFrame:
     """Exact top-k per request. ``queries`` has ``query_id``, ``vector`` and
     ``top_k``; ``points`` has ``id`` and ``vector``. Returns ``query_id, rank,
-    id, score``. ``probe`` (internal) restricts requests to some clusters."""
+    id, score``. ``probe`` (internal) restricts requests to some clusters.
+    More requests than one pass takes are answered pass by pass, each written
+    before the next is fetched."""
     ship_library(spark)
     pts = points if probe is not None else searchable_points(points, dim)
-    parts = []
-    for rows in _query_chunks(runnable_queries(queries, dim)):
+    answers = fresh_path(spark, "answers")
+    passes, chunks = _query_chunks(runnable_queries(queries, dim))
+    if not passes:
+        return spark.createDataFrame([], "query_id bigint, rank int, id bigint, score double")
+    for rows in chunks:
         qids = np.array([r["query_id"] for r in rows], dtype=np.int64)
         qmat = _unit(np.array([r["vector"] for r in rows], dtype=np.float64))
         ks = np.array([r["top_k"] for r in rows], dtype=np.int64)
@@ -162,13 +166,12 @@ def top_k_search(
         limits = spark.createDataFrame(
             [(int(q), int(k)) for q, k in zip(qids, ks)], "query_id bigint, top_k bigint"
         )
-        parts.append(_rank(cand.join(F.broadcast(limits), "query_id"), "query_id", "id", limit_col="top_k"))
-    if not parts:
-        return spark.createDataFrame([], "query_id bigint, rank int, id bigint, score double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("query_id", "rank", "id", "score")
+        ranked = _rank(cand.join(F.broadcast(limits), "query_id"), "query_id", "id", limit_col="top_k")
+        found = ranked.select("query_id", "rank", "id", "score")
+        if passes == 1:
+            return found
+        found.write.mode("append").parquet(answers)
+    return spark.read.parquet(answers)
 
 
 # Result rows at most this many are broadcast when joined back to payloads.

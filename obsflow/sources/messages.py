@@ -8,6 +8,7 @@ writes one sub-folder per topic partition.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +74,26 @@ def topic_partition(key_col, partitions: int = DEFAULT_PARTITIONS):
     return F.pmod(F.xxhash64(key_col), F.lit(partitions)).cast("int")
 
 
+SLICE_MESSAGES = 20_000_000  # sent to Kafka by one job, so at most so many of one patient by one task
+
+
+def time_slices(messages: DataFrame, order_col: str = "event_time", rows: int = SLICE_MESSAGES) -> list[DataFrame]:
+    """The messages in parts of about ``rows``, each later than the one before;
+    messages without a time are in the first. Equal times are never parted."""
+    parts = math.ceil(messages.count() / rows)
+    if parts <= 1:
+        return [messages]
+    time = F.unix_micros(order_col)
+    shares = [i / parts for i in range(1, parts)]
+    cuts = sorted(set(messages.select(time.cast("double").alias("t")).approxQuantile("t", shares, 0.1 / parts)))
+    edges = zip([None, *cuts], [*cuts, None])
+    whole = F.lit(True)
+    return [
+        messages.filter((whole if low is None else time > int(low)) & (whole if high is None else F.coalesce(time <= int(high), F.lit(low is None))))
+        for low, high in edges
+    ]
+
+
 def publish_messages(
     messages: DataFrame,
     sink: TopicSource,
@@ -83,20 +104,22 @@ def publish_messages(
     ``order_col`` used to send each patient's messages in event-time order.
 
     Kafka hashes the key to a partition itself; Spark sends each task's rows
-    in order, so rows are clustered by key and sorted within tasks first. The
+    in order, so rows are clustered by key and sorted within tasks first. Slices
+    of time are sent one after another, so no task has all of a busy patient. The
     folder sink writes ``partition=<n>/`` sub-folders; rows are range
     partitioned on (partition, key, time) so a hot patient is spread over
     several tasks whose files, taken in task order, are in time order.
     """
     if sink.format == "kafka":
-        (
-            messages.repartition("key")
-            .sortWithinPartitions("key", order_col)
-            .select("key", "value")
-            .write.format("kafka")
-            .options(**sink.options)
-            .save()
-        )
+        for part in time_slices(messages, order_col):
+            (
+                part.repartition("key")
+                .sortWithinPartitions("key", order_col)
+                .select("key", "value")
+                .write.format("kafka")
+                .options(**sink.options)
+                .save()
+            )
         return
     with_partition = messages.withColumn("partition", topic_partition(F.col("key"), partitions))
     (

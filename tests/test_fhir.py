@@ -167,3 +167,16 @@ def test_publish_keeps_patients_in_one_partition_in_time_order(spark, tmp_path):
     assert all(len(dirs) == 1 for dirs in seen.values())
     assert sum(1 for _ in seen) == 8
 
+
+
+def test_time_slices_keep_order_and_lose_nothing(spark):
+    from obsflow.sources.messages import time_slices
+
+    times = [None, None] + [f"2026-03-02 10:00:{s:02d}" for s in range(50) for _ in range(1 + 30 * (s == 7))]
+    messages = spark.createDataFrame([(t, i) for i, t in enumerate(times)], "t string, i int").selectExpr("cast(t as timestamp) as event_time", "i")
+    slices = [part.collect() for part in time_slices(messages, rows=10)]
+    assert sorted(r.i for part in slices for r in part) == list(range(len(times)))
+    assert len(slices) > 4 and max(map(len, slices)) < 50
+    for earlier, later in zip(slices, slices[1:]):
+        assert max(r.event_time for r in earlier if r.event_time) < min(r.event_time for r in later)
+    assert len(time_slices(messages, rows=1000)) == 1

@@ -207,3 +207,40 @@ def test_top_k_in_several_passes_equals_one_pass(spark, monkeypatch):
     monkeypatch.setattr(search, "MAX_QUERIES_PER_PASS", 2)
     several = sorted(tuple(r) for r in top_k_search(spark, points, queries, dim).collect())
     assert several == one and len(one) == sum(1 + i % 4 for i in range(7))
+
+
+def test_hashed_jobs_against_brute_force(spark, sf001):
+    from obsflow.plans import anomaly_table as jobs
+
+    sentences = {r.id: r.payload.context for r in jobs.vectorize_anomaly_table_hashed(spark, sf001).select("id", "payload").collect()}
+    expected = {i: brute_force_hash(text) for i, text in sentences.items()}
+    points = jobs.vectorize_anomaly_table_hashed(spark, sf001).collect()
+    assert sorted(r.id for r in points) == list(range(1, len(sentences) + 1))
+    assert all(np.allclose(r.vector, expected[r.id], atol=1e-6) for r in points)
+
+    entries = {(r.id, r.dimension): r.value for r in jobs.hashed_sentence_vectors(spark, sf001).collect()}
+    assert entries.keys() == {(i, int(d)) for i, v in expected.items() for d in np.flatnonzero(v)}
+    assert all(abs(value - expected[i][d]) < 1e-6 for (i, d), value in entries.items())
+
+    ids, matrix = np.array(sorted(expected)), np.array([expected[i] for i in sorted(expected)])
+    requests = spark.read.parquet(f"{sf001}/search_queries.parquet").collect()
+    found = {}
+    for r in jobs.text_search_hashed_points(spark, sf001).collect():
+        assert r.context == sentences[r.id]
+        found.setdefault(r.query_id, []).append((r["rank"], r.id))
+    for q in requests:
+        vector = brute_force_hash(q.query_text or "")
+        if q.query_text is None or not vector.any() or not q.top_k or q.top_k < 1:
+            assert q.query_id not in found
+            continue
+        order = np.lexsort((ids, -np.round(matrix @ vector, 6)))[: q.top_k]
+        assert [i for _, i in sorted(found[q.query_id])] == ids[order].tolist()
+
+
+def test_more_requests_than_one_pass_takes(spark, sf001, monkeypatch):
+    from obsflow.operators import search
+
+    points, requests = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("anomaly_points", "search_queries"))
+    whole = sorted(top_k_search(spark, points, requests).collect())
+    monkeypatch.setattr(search, "MAX_QUERIES_PER_PASS", 7)
+    assert sorted(top_k_search(spark, points, requests).collect()) == whole

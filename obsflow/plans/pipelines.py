@@ -18,10 +18,10 @@ from obsflow.operators.anomaly_table import has_anomalies
 from obsflow.operators.fhir import messages_to_readings, publishable, to_messages, to_observations
 from obsflow.operators.points import assign_ordinal_ids, build_points, match_payloads, payload_order
 from obsflow.rules import DEFAULT_RULES, detect_anomalies
-from obsflow.schemas import READING_COLUMNS
+from obsflow.schemas import MESSAGE_DDL, READING_COLUMNS
 from obsflow.sources.collection import ensure_collection, upsert_points
 from obsflow.sources.messages import TopicSource, publish_messages, read_message_stream, read_messages
-from obsflow.sources.tables import append_batch, append_micro_batch, ensure_anomaly_table, switch_version, write_version
+from obsflow.sources.tables import append_batch, append_micro_batch, ensure_anomaly_table, ensure_table, switch_version, write_version
 
 DEFAULT_TRIGGER = "5 seconds"
 
@@ -63,6 +63,37 @@ def start_ingest(
     return writer.foreachBatch(append_micro_batch(spark, table, checkpoint)).start()
 
 
+MESSAGE_KEY = ["topic", "partition", "offset"]
+
+
+def start_archive(
+    spark: SparkSession,
+    source: TopicSource,
+    table: str,
+    checkpoint: str,
+    location: str | None = None,
+    processing_time: str = DEFAULT_TRIGGER,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Keep every message of the topic as received, also those that cannot be
+    read, in a table that outlives the broker's copy.
+
+    A message is stored once, known by topic, partition and offset: a restart goes
+    on where it stopped, and if the checkpoint is lost, a new one reads the topic
+    from its start and adds only what is missing.
+    """
+    ensure_table(spark, table, MESSAGE_DDL, location, nested=True)
+
+    def missing(batch: DataFrame) -> DataFrame:
+        least, most = batch.agg(F.min("offset"), F.max("offset")).first()
+        stored = spark.table(table).filter(F.col("offset").between(least, most)).select(MESSAGE_KEY)
+        return batch.dropDuplicates(MESSAGE_KEY).join(stored, MESSAGE_KEY, "left_anti")
+
+    writer = read_message_stream(spark, source).writeStream.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.foreachBatch(append_micro_batch(spark, table, checkpoint, missing)).start()
+
+
 def ingest_batch(
     spark: SparkSession, source: TopicSource, table: str, location: str | None = None, provider: str = "parquet"
 ) -> None:

@@ -137,17 +137,20 @@ def _append_folder(df: DataFrame, name: str, folder: str) -> None:
     spark.catalog.refreshTable(name)
 
 
-def append_micro_batch(spark: SparkSession, name: str, checkpoint: str):
+def append_micro_batch(spark: SparkSession, name: str, checkpoint: str, change: Callable[[DataFrame], DataFrame] = lambda batch: batch):
     """A ``foreachBatch`` function that appends to a table of nested files.
 
-    Readers see whole micro-batches only. Each has a folder named for its
-    checkpoint and number, so one that runs again adds nothing. Batch jobs can
-    append to the same table, and it can be rewritten, while the stream runs.
+    Readers see whole micro-batches only. Each has a folder named for its stream
+    and number, so one that runs again adds nothing. Batch jobs can append to the
+    same table, and it can be rewritten, while the stream runs. A stream whose
+    checkpoint was lost counts as another one. ``change`` is applied to each
+    micro-batch before.
     """
-    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
 
     def append(batch: DataFrame, number: int) -> None:
-        _append_folder(batch, name, f"streamed-{stream}-{number}")
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""  # kept in the checkpoint
+        stream = hashlib.sha256((checkpoint + query).encode()).hexdigest()[:12]
+        _append_folder(change(batch), name, f"streamed-{stream}-{number}")
         spark.catalog.refreshTable(name)  # in the session that reads the table, not the stream's own copy of it
 
     return append

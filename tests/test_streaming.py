@@ -1,5 +1,6 @@
 """Streaming jobs: stream equals batch, restarts lose and repeat nothing."""
 
+import hashlib
 import json
 import os
 import tempfile
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from obsflow.operators.anomaly_table import deduplicate
 from obsflow.plans.anomaly_table import deduplicate_anomaly_table
-from obsflow.plans.pipelines import anomalies_from_messages, ingest_batch, start_ingest
+from obsflow.plans.pipelines import anomalies_from_messages, ingest_batch, start_archive, start_ingest
 from obsflow.schemas import ANOMALY_SCHEMA, MESSAGE_SCHEMA, READINGS_SCHEMA
 from obsflow.sources.messages import TopicSource, read_message_stream
 from obsflow.sources.tables import ensure_table, rewrite_table
@@ -143,3 +144,32 @@ def test_rewrite_leaves_the_source_folder_alone(spark, sf001):
     before = sorted(os.listdir(sf001))
     assert deduplicate_anomaly_table(spark, sf001).count() > 0
     assert sorted(os.listdir(sf001)) == before
+
+
+def test_archive_holds_each_message_once_over_restarts_and_a_lost_checkpoint(spark):
+    root = tempfile.mkdtemp(prefix="archive-")
+    rows = _topic(spark, f"{root}/topic")
+    _write_messages(spark, f"{root}/topic", [(None, None, "vitals.observations", 1, 7000, T0, 0), rows[0]], "odd")
+    table = "obsflow_archive_test.messages"
+    source = TopicSource(path=f"{root}/topic", options={"maxFilesPerTrigger": "1"})
+
+    def start(checkpoint):
+        return start_archive(spark, source, table, f"{root}/{checkpoint}", f"{root}/table", available_now=True)
+
+    jobs.run_batches(lambda: start("ckpt"), batches=1)
+    start("ckpt").awaitTermination()
+    _write_messages(spark, f"{root}/topic", [_message(900, "8867-4", 150)], "later")
+    start("another").awaitTermination()  # the first checkpoint counts as lost
+    expected = spark.read.parquet(f"{root}/topic").dropDuplicates(["topic", "partition", "offset"])
+    assert _sorted(spark.table(table).collect()) == _sorted(expected.collect())
+    assert spark.table(table).count() == len(rows) + 2
+    assert _sorted(anomalies_from_messages(spark.table(table)).collect()) == _sorted(anomalies_from_messages(expected).collect())
+
+
+def test_stream_is_known_by_its_id_in_the_checkpoint(spark):
+    root = tempfile.mkdtemp(prefix="named-")
+    _topic(spark, f"{root}/topic")
+    query = start_ingest(spark, TopicSource(path=f"{root}/topic"), "obsflow_named_test.alerts", f"{root}/ckpt", f"{root}/table", available_now=True)
+    query.awaitTermination()
+    name = hashlib.sha256(f"{root}/ckpt{query.id}".encode()).hexdigest()[:12]
+    assert f"streamed-{name}-0" in os.listdir(f"{root}/table")

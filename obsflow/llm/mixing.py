@@ -2,13 +2,14 @@
 
 A source's weight is its share of all tokens raised to an exponent and
 normalised. At 1 the mix keeps the corpus's shares, at 0 all sources weigh the
-same. The exponent is found by bisection: the lowest at which no source is
+same, and above 1 the large ones gain. The exponent is found by bisection: the lowest at which no source is
 repeated more often than allowed, or the one that gives the mix an entropy.
 
 The weights are then realised in documents. A source is passed over as often
 as its budget of tokens allows; the last, partial pass takes its documents in
-hashed order up to the budget. Each pass deals its documents anew into blocks
-of about equal size, so that every block holds the sources at their weights.
+hashed order up to the budget. The order in which the mix is read is a new
+permutation of each source's documents, cut into blocks by running tokens: every
+block gets its share of every source's budget, to within one document.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 SLICES = 4096  # of a source's hashed order; tokens are counted by slice, and row by row in one slice only
 BLOCK_TOKENS = 1_000_000
 MAX_SOURCES = 100_000
+MOST_EXPONENT = 64
 
 
 def token_estimate(text: str = "text") -> Column:
@@ -46,10 +48,14 @@ def repeats(tokens: list[int], weights: list[float]) -> float:
 
 
 def _bisect(enough: Callable[[float], bool]) -> float:
-    """The lowest exponent in [0, 1] that is enough, if 1 is and it stays so above."""
+    """The lowest exponent from 0 that is enough, if it stays so above."""
     low, high = 0.0, 1.0
     if enough(low):
         return low
+    while not enough(high):
+        low, high = high, 2 * high
+        if high > MOST_EXPONENT:
+            raise ValueError("no weights of these sources meet the target")
     for _ in range(60):
         middle = (low + high) / 2
         low, high = (low, middle) if enough(middle) else (middle, high)
@@ -57,8 +63,11 @@ def _bisect(enough: Callable[[float], bool]) -> float:
 
 
 def fit_weights(tokens: list[int], max_repeats: float | None = None, target_entropy: float | None = None) -> list[float]:
-    """Weights that keep to a repetition limit, or have an entropy as near to
-    the target as sources of these sizes allow."""
+    """Weights that keep to a repetition limit, or have an entropy of the
+    target. Equal weights have the greatest entropy; a target beyond it, or one
+    that the largest sources exceed by themselves, is refused."""
+    if max_repeats is None and target_entropy > math.log(len(tokens)) + 1e-9:
+        raise ValueError(f"{len(tokens)} sources have an entropy of at most {math.log(len(tokens)):.3f}")
     if max_repeats is not None:
         exponent = _bisect(lambda a: repeats(tokens, temperature_weights(tokens, a)) <= max_repeats)
     else:
@@ -85,6 +94,8 @@ def _mixed(docs: DataFrame, max_repeats: float | None, target_entropy: float | N
     tokens = [r.t for r in sources]
     weights = fit_weights(tokens, max_repeats, target_entropy)
     total = max(t / w for t, w in zip(tokens, weights)) if budget is None else budget
+    if budget is not None and max_repeats is not None and any(total * w > t * max(max_repeats, 1) + 1 for t, w in zip(tokens, weights)):
+        raise ValueError(f"{budget} tokens would repeat a source more than {max_repeats} times")
     wanted = [max(0, round(total * w)) for w in weights]
     plan = spark.createDataFrame([(r._source, n // r.t, n % r.t) for r, n in zip(sources, wanted)], schema)
 
@@ -151,7 +162,18 @@ def mix_order(
     order = F.xxhash64("_place", "_pass", F.lit(seed + 1))
     dealt = mixed.select(
         "_doc.doc_id", "_doc.source", F.col("_pass").alias("pass"), F.col("_tokens").alias("n_tokens"),
-        F.pmod(order, F.lit(blocks)).alias("block"), order.alias("_order"),
+        F.coalesce(F.col("_doc.source").cast("string"), F.lit("")).alias("_from"), order.alias("_order"),
+        F.shiftright(order, 52).cast("int").alias("_part"),  # a source is summed up in parts, however large it is
     )
+    whole = Window.partitionBy("_from")
+    parts = (
+        dealt.groupBy("_from", "_part")
+        .agg(F.sum("n_tokens").alias("_tokens"))
+        .withColumn("_upto", F.sum("_tokens").over(whole.orderBy("_part")))
+        .select("_from", "_part", (F.col("_upto") - F.col("_tokens")).alias("_before"), F.sum("_tokens").over(whole).alias("_all"))
+    )
+    inside = F.sum("n_tokens").over(Window.partitionBy("_from", "_part").orderBy("_order").rowsBetween(Window.unboundedPreceding, 0))
+    block = F.floor((F.col("_before") + inside - F.col("n_tokens")) * F.lit(blocks) / F.col("_all"))
+    placed = dealt.join(parts, ["_from", "_part"]).withColumn("block", block)
     position = F.row_number().over(Window.partitionBy("block").orderBy("_order")).cast("bigint") - 1
-    return dealt.withColumn("position", position).drop("_order")
+    return placed.select("doc_id", "source", "pass", "n_tokens", "block", position.alias("position"))

@@ -16,7 +16,10 @@ def test_weights_meet_their_target():
     assert repeats(tokens, limited) == pytest.approx(3)
     assert entropy(fit_weights(tokens, target_entropy=1.1)) == pytest.approx(1.1)
     assert fit_weights(tokens, max_repeats=1000) == pytest.approx([0.25] * 4)
-    assert fit_weights(tokens, target_entropy=0.0) == pytest.approx(temperature_weights(tokens, 1))
+    assert entropy(fit_weights([1000, 900, 800], target_entropy=0.3)) == pytest.approx(0.3)
+    for sources, target in ((tokens, 1.5), ([500, 500, 1], 0.5)):  # four sources have at most 1.39, two equal ones 0.69
+        with pytest.raises(ValueError):
+            fit_weights(sources, target_entropy=target)
 
 
 def test_every_document_stays_and_shares_are_met(spark, sf001):
@@ -32,6 +35,22 @@ def test_every_document_stays_and_shares_are_met(spark, sf001):
     assert order.groupby("block").n_tokens.sum().between(20_000, 110_000).all()
 
 
+def test_every_block_has_each_source_at_its_weight(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    order = mix_order(docs, max_repeats=2, block_tokens=50_000).toPandas()
+    blocks = order.block.nunique()
+    assert blocks > 5 and sorted(order.block.unique()) == list(range(blocks))
+    for _, rows in order.groupby("source"):
+        in_block = rows.groupby("block").n_tokens.sum().reindex(range(blocks), fill_value=0)
+        assert (in_block - rows.n_tokens.sum() / blocks).abs().max() <= rows.n_tokens.max()
+
+
+def test_budget_beyond_the_repetition_limit_is_refused(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    with pytest.raises(ValueError, match="more than 2 times"):
+        mix_order(docs, max_repeats=2, budget=10**8)
+
+
 def test_budget(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     order = mix_order(docs, max_repeats=2, budget=100_000).toPandas()

@@ -319,7 +319,8 @@ def without_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataF
     """The documents with all their columns, and repeated lines taken out of
     their texts. A document whose lines all repeat keeps an empty text."""
     found = repeated_lines(docs, max_edits).filter("n_repeated > 0").select(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"), F.col("repeated").alias("_repeated")).distinct()
-    same = docs.doc_id.eqNullSafe(found["_doc"]) & (F.xxhash64(docs.text) == found["_version"])
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))  # packed, so that its columns may have any names
+    same = rows.doc_id.eqNullSafe(found["_doc"]) & (F.xxhash64(rows.text) == found["_version"])
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_repeated", i)), "\n")
-    cut = docs.join(found, same, "left").withColumn("text", F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(kept))
-    return cut.select(docs.columns)
+    text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(kept)
+    return rows.join(found, same, "left").select(F.col("row").withField("text", text).alias("row")).select("row.*")

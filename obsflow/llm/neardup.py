@@ -245,6 +245,6 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
     repeated = _saved(groups.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, "doc_id").select(docs.columns)
-    first = once.withColumn("_row", F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))).filter("_row = 1").drop("_row")
+    once = kept.join(repeated, "doc_id").select("doc_id", F.struct(*docs.columns).alias("row"), "text")
+    first = once.withColumn("place", F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))).filter("place = 1").select("row.*")
     return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(first)

@@ -145,9 +145,12 @@ def shard_map(docs: DataFrame, dimensions: tuple[str, ...] = ("source", "lang"),
 def shard_documents(docs: DataFrame, dimensions: tuple[str, ...] = ("source", "lang"), shards: int = SHARDS) -> DataFrame:
     """The documents with all their columns, and ``shard`` and ``slot``, in
     the order of the curve. Columns of those names are replaced. Write the
-    result with ``partitionBy("shard")`` to give each shard its own folder."""
+    result with ``partitionBy("shard")`` to give each shard its own folder.
+    Null metadata comes first, and a null text has no length; repeated rows
+    have a slot each."""
     grid = _scale(docs, list(dimensions)) + [F.coalesce(F.octet_length("text"), F.lit(0)).cast("double")]
-    rows = docs.drop("shard", "slot").withColumn("_curve", curve_place(docs, grid))
+    kept = F.struct(*docs.drop("shard", "slot").columns).alias("_doc")  # packed, so that its columns may have any names
+    rows = docs.select(kept, "doc_id", curve_place(docs, grid).alias("_curve"))
     ranked, total = _ranked(rows, ["_curve", "doc_id"])
     shard, slot = _dealt(F.col("_rank"), total, shards)
-    return ranked.withColumn("shard", shard).withColumn("slot", slot).drop("_curve", "_rank")
+    return ranked.select("_doc.*", shard.alias("shard"), slot.alias("slot"))

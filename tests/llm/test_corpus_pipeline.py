@@ -2,8 +2,13 @@
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from obsflow.llm.neardup import near_copy_groups
+from obsflow.llm.linededup import without_repeated_lines
+from obsflow.llm.neardup import near_copy_groups, without_near_copies
+from obsflow.llm.sharding import shard_documents
 
 
 def test_stages_keep_columns_and_take_effect(spark, sf001):
@@ -23,3 +28,20 @@ def test_stages_keep_columns_and_take_effect(spark, sf001):
 
 def test_odd_rows(spark, odd):
     assert corpus_pipeline.run(spark, odd).select("shard").distinct().count() == 24
+
+
+CLASHING = ("_doc", "_row", "row", "place", "_before", "_part", "_curve", "_tie", "_rank", "_at", "_repeated", "_version", "version", "component_id", "label", "v", "size")
+
+
+@pytest.mark.parametrize("keep", [without_near_copies, without_repeated_lines, shard_documents])
+def test_columns_of_any_name_stay(spark, keep):
+    rows = [(1, "a line of some length here\nb"), (1, "another text of the same id"), (2, "a line of some length here\nc"), (3, None), (None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").select("*", F.lit("web").alias("source"), F.lit("en").alias("lang"), *(F.lit(name).alias(name) for name in CLASHING))
+    kept = keep(docs).collect()
+    assert kept and all(row[name] == name for row in kept for name in CLASHING)
+
+
+def test_no_documents(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, sf001).count() == 0

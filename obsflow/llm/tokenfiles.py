@@ -91,12 +91,17 @@ class TokenFile:
 _OTHER_SPACE = re.compile("[\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _BETWEEN = re.compile(r"(?<=\S)(?= \S)")
 _MAX_PIECES = 1_000_000
+_SPACE = "\u0120"  # how byte-level vocabularies write a space
 
 
 class PieceEncoder:
     """Encodes texts by a byte-level BPE tokenizer that splits before a space
     between two words, as all with the usual split pattern do. Pieces between
-    such places are encoded once and remembered, up to a number of pieces."""
+    such places are encoded once and remembered, up to a number of pieces.
+
+    A text's new words go to the tokenizer as one string, as a call for each
+    costs more than the encoding. The ids are cut where one starts with a space.
+    """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -104,6 +109,24 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.starts_word = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        self.starts_word[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
+
+    def _encode_new(self, pieces: list[str]) -> dict[str, bytes]:
+        words = [p for p in pieces if p[:1] == " " and len(p.split()) == 1 and not (p[1:2].isspace() or p[-1].isspace())]
+        found = {}
+        if len(words) > 1:
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+            ends = [*(np.flatnonzero(self.starts_word[ids])[1:] * 4).tolist(), len(ids) * 4]
+            data, start = ids.tobytes(), 0
+            for word, end in zip(words, ends, strict=True):
+                found[word] = data[start:end]
+                start = end
+        others = [p for p in pieces if p not in found]
+        for piece, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False) if others else []):
+            found[piece] = np.array(encoded.ids, dtype="<u4").tobytes()
+        return found
 
     def encode(self, text: str) -> bytes:
         if "  " in text or " \n" in text or "\n " in text or text[:1] == " " or text[-1:] == " " or _OTHER_SPACE.search(text):
@@ -114,12 +137,9 @@ class PieceEncoder:
         known = self.known
         new = [piece for piece in set(pieces) if piece not in known]
         if new:
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
             if len(known) > _MAX_PIECES:  # common words are known by then; the rest is for this text only
                 known = {piece: known[piece] for piece in set(pieces) if piece in known}
-            for piece, encoded in zip(new, found):
-                ids = encoded.ids
-                known[piece] = struct.pack(f"<{len(ids)}I", *ids)
+            known.update(self._encode_new(new))
         return b"".join(map(known.__getitem__, pieces))
 
 

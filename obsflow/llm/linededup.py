@@ -7,22 +7,24 @@ characters turn one into the other: one in twenty characters, and at most
 Lines are dealt into classes by length, each with its number of edits. A line is
 cut into one segment more than that; near lines have an unchanged one in common,
 displaced by no more than the edits on either side of it. Each line is listed
-under its own segments and looks for those of others. Lines that meet under a
-key are verified by a banded bit-parallel edit distance. Of every group of near
-lines, the first in the corpus stays.
+under its own segments and looks for those of others. It looks for many, and
+hardly any exist: a bit for each hash of a segment tells so before anything is
+shuffled. Lines that meet under a key are verified by a banded bit-parallel edit
+distance. Of every group of near lines, the first in the corpus stays.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obsflow.llm.shingles import mix64, span_hashes
 from obsflow.operators.search import connected_components
 from obsflow.session import fresh_path, ship_library
 
@@ -32,6 +34,10 @@ LEAST_LENGTH = 16  # shorter lines must be equal: an edit changes too much of th
 BLOCK_ROWS = 500
 BUCKET_LINES = 20_000  # lines for each bucket of keys
 LETTERS = 32
+FILTER_BITS = 1 << 29  # 64 MB: bits of the segment filter that are sent to the workers at a time
+FILTER_RANGES = 4  # times that this happens at most
+_SLICE_BITS = 1 << 22  # bits set by one task
+_CHUNK = 1 << 20  # characters hashed at a time
 
 _CLASSES = [LEAST_LENGTH]  # least length of each class
 while _CLASSES[-1] < 2**31:
@@ -47,28 +53,65 @@ def allowed_edits(length: int, max_edits: int = MAX_EDITS) -> int:
     return _edits(_CLASSES[bisect_right(_CLASSES, length) - 1], max_edits)
 
 
-def line_keys(line: str, max_edits: int = MAX_EDITS) -> set[int]:
-    """Keys of a line: its own segments, which are even, and the substrings that
-    could be a segment of a near line, which are odd.
+@lru_cache(maxsize=None)
+def _substrings(least: int, max_edits: int) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where a line near one of the class has the class's segments: their width,
+    and for each substring its place, whether that counts from the line's end,
+    the segment's number, and whether it is displaced.
 
     Take the first segment that has no more edits up to its end than segments
     before it. It is unchanged, with at most ``i`` edits before it and
     ``edits - i`` after it. Segments of the first half are placed from the line's
     start and the others from its end, where the fewer edits displace them.
     """
-    size, keys = len(line), set()
-    at = bisect_right(_CLASSES, size) - 1
-    for least in _CLASSES[max(0, at - 1) : at + 1]:
-        edits = _edits(least, max_edits)
-        if least != _CLASSES[at] and size - edits >= _CLASSES[at]:
-            continue  # no line of the shorter class is near
-        width = least // (edits + 1)
-        for i in range(edits + 1):
-            moves = min(i, edits - i)
-            start = i * width if 2 * i <= edits else size - (edits + 1 - i) * width
-            for k in range(max(0, start - moves), min(size - width, start + moves) + 1):
-                keys.add(xxhash.xxh64_intdigest(line[k : k + width], least * 64 + i) & ~1 | (k != start))
-    return keys
+    edits = _edits(least, max_edits)
+    width, rows = least // (edits + 1), []
+    for i in range(edits + 1):
+        moves, late = min(i, edits - i), 2 * i > edits
+        place = -(edits + 1 - i) * width if late else i * width
+        rows += [(place + move, late, i, move != 0) for move in range(-moves, moves + 1)]
+    places, late, numbers, moved = np.array(rows, dtype=np.int64).T
+    return width, places, late, numbers, moved
+
+
+def _chunks(texts: list[str]) -> Iterator[tuple[int, int]]:
+    start = size = 0
+    for k, text in enumerate(texts):
+        if size and size + len(text) > _CHUNK:
+            yield start, k
+            start, size = k, 0
+        size += len(text)
+    if start < len(texts):
+        yield start, len(texts)
+
+
+def _keys(texts: list[str], max_edits: int, displaced: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys of the lines, and each key's line by number: their own segments, which
+    are even, and the substrings that could be a segment of a near line, which
+    are odd and left out unless ``displaced``."""
+    for first, last in _chunks(texts):
+        part = texts[first:last]
+        hashes = span_hashes(np.frombuffer("".join(part).encode("utf-32-le", "surrogatepass"), dtype="<u4"))
+        sizes = np.fromiter(map(len, part), dtype=np.int64, count=len(part))
+        starts = np.cumsum(sizes) - sizes
+        at = np.searchsorted(_CLASSES, sizes, side="right") - 1
+        for c in np.unique(np.maximum(np.r_[at, at - 1], 0)).tolist():
+            least, longer = _CLASSES[c], _CLASSES[c + 1]
+            lines = np.flatnonzero((at == c) | (at == c + 1) & (sizes - _edits(least, max_edits) < longer))
+            width, places, late, numbers, moved = _substrings(least, max_edits)
+            if not displaced:
+                places, late, numbers, moved = (x[moved == 0] for x in (places, late, numbers, moved))
+            begin = places + late * sizes[lines, None]
+            inside = (begin >= 0) & (begin + width <= sizes[lines, None])
+            line, which = np.nonzero(inside)
+            begin = begin[inside] + starts[lines[line]]
+            name = mix64((least * 64 + numbers).astype(np.uint64))[which]
+            yield mix64(hashes(begin, begin + width) ^ name) & ~np.uint64(1) | moved[which].astype(np.uint64), first + lines[line]
+
+
+def line_keys(line: str, max_edits: int = MAX_EDITS) -> set[int]:
+    """Keys of one line; near lines have one in common, but for its last bit."""
+    return {key for keys, _ in _keys([line], max_edits) for key in keys.tolist()}
 
 
 def _common(a: str, b: str, part: Callable[[str, int], str]) -> int:
@@ -188,20 +231,51 @@ def _near_in_blocks(max_edits: int):
     return compare
 
 
-def _packed_keys(max_edits: int, buckets: int):
-    """Keys and the lines that have them, packed by bucket: there are many for each line."""
+def _segment_places(max_edits: int, spots: int, slice_bits: int):
+    """The bits of the filter that the lines' segments set, packed by slice."""
+
+    def pack(batches):
+        for batch in batches:
+            found = [keys for keys, _ in _keys(batch["text"].drop_duplicates().tolist(), max_edits, displaced=False)]
+            if found:
+                spot = np.unique(np.concatenate(found) >> np.uint64(1) & np.uint64(spots - 1))
+                slices, starts = np.unique(spot // np.uint64(slice_bits), return_index=True)
+                places = np.split((spot % np.uint64(slice_bits)).astype(np.uint32), starts[1:])
+                yield pd.DataFrame({"slice": slices.astype(np.int64), "packed": [p.tobytes() for p in places]})
+
+    return pack
+
+
+def _filter_slice(slice_bits: int):
+    def fill(rows: pd.DataFrame) -> pd.DataFrame:
+        bits = np.zeros(slice_bits, dtype=bool)
+        for packed in rows["packed"]:
+            bits[np.frombuffer(packed, dtype=np.uint32)] = True
+        return pd.DataFrame({"slice": rows["slice"].iloc[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    return fill
+
+
+def _packed_keys(max_edits: int, buckets: int, spots: int, first: int, segments):
+    """Keys that are a segment of some line, and the lines that have them, packed
+    by bucket. ``segments`` holds the filter's bits from ``first`` on."""
 
     def pack(batches):
+        bits = np.frombuffer(segments.value, dtype=np.uint8)
         for batch in batches:
             batch = batch.drop_duplicates("line")
-            each = [line_keys(text, max_edits) for text in batch["text"]]
-            sizes = [len(keys) for keys in each]
-            keys = np.fromiter((k for keys in each for k in keys), dtype=np.uint64, count=sum(sizes))
-            rows = np.stack([keys, np.repeat(batch["line"].to_numpy(), sizes).view(np.uint64)], axis=1)
-            bucket = (keys >> np.uint64(32)) % np.uint64(buckets)
-            order = np.argsort(bucket, kind="stable")
-            names, starts = np.unique(bucket[order], return_index=True)
-            yield pd.DataFrame({"bucket": names.astype(np.int32), "packed": [part.tobytes() for part in np.split(rows[order], starts[1:])] if len(names) else []})
+            names, found = batch["line"].to_numpy().view(np.uint64), []
+            for keys, line in _keys(batch["text"].tolist(), max_edits):
+                spot = (keys >> np.uint64(1) & np.uint64(spots - 1)).view(np.int64) - first
+                here = np.flatnonzero((spot >= 0) & (spot < 8 * len(bits)))
+                here = here[bits[spot[here] >> 3] >> (spot[here] & 7).astype(np.uint8) & 1 == 1]
+                found.append(np.stack([keys[here], names[line[here]]], axis=1))
+            if found:
+                rows = np.concatenate(found)
+                bucket = (rows[:, 0] >> np.uint64(32)) % np.uint64(buckets)
+                order = np.argsort(bucket, kind="stable")
+                numbers, starts = np.unique(bucket[order], return_index=True)
+                yield pd.DataFrame({"bucket": numbers.astype(np.int32), "packed": [part.tobytes() for part in np.split(rows[order], starts[1:])] if len(numbers) else []})
 
     return pack
 
@@ -223,6 +297,36 @@ def _meetings(bucket: pd.DataFrame) -> pd.DataFrame:
     return pd.concat([met[members > 2].astype({"key": "Int64"}), pairs.assign(key=pd.array([None] * len(pairs), dtype="Int64"))])
 
 
+def _all_meetings(long: DataFrame, max_edits: int) -> tuple[DataFrame, int]:
+    """Lines that share keys, as ``_meetings`` gives them, and the number of
+    buckets that the keys were dealt to.
+
+    The filter has 16 to 32 bits for each segment. If that is more than
+    ``FILTER_BITS``, keys are taken range by range, each with its part of it.
+    After ``FILTER_RANGES`` it stops growing: a fuller filter lets more keys
+    pass, but never holds one back that is a segment.
+    """
+    spark = long.sparkSession
+    segments = F.least(F.lit(max_edits), F.length("text") / EDIT_EVERY) + 1
+    rows, total = long.agg(F.count(F.lit(1)), F.coalesce(F.sum(segments), F.lit(0))).first()
+    buckets = rows // BUCKET_LINES + 1
+    slice_bits = min(_SLICE_BITS, FILTER_BITS)
+    spots = min(max(_SLICE_BITS, 1 << int(16 * total).bit_length()), FILTER_BITS * FILTER_RANGES)
+    places = long.select("text").mapInPandas(_segment_places(max_edits, spots, slice_bits), "slice bigint, packed binary")
+    slices = _saved(places.groupBy("slice").applyInPandas(_filter_slice(slice_bits), "slice bigint, bits binary"), "line-segments")
+    met = []
+    for first in range(0, spots, FILTER_BITS):
+        bits = bytearray(min(FILTER_BITS, spots) // 8)
+        for row in slices.filter(F.col("slice").between(first // slice_bits, (first + 8 * len(bits)) // slice_bits - 1)).toLocalIterator():
+            at = (row.slice * slice_bits - first) // 8
+            bits[at : at + slice_bits // 8] = row.bits
+        sent = spark.sparkContext.broadcast(bytes(bits))
+        packed = long.select("line", "text").mapInPandas(_packed_keys(max_edits, buckets, spots, first, sent), "bucket int, packed binary")
+        met.append(_saved(packed.groupBy("bucket").applyInPandas(_meetings, "key bigint, hub bigint, line bigint"), "line-meetings"))
+        sent.unpersist()
+    return reduce(DataFrame.unionByName, met), buckets
+
+
 def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Groups of near lines: ``v``, a line's name, and ``label``, the least name
     in its group. Lines without a near one are not listed.
@@ -233,9 +337,7 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS, block_rows: int = B
     """
     long = lines.filter(F.length("text") >= LEAST_LENGTH)
     ship_library(lines.sparkSession)
-    buckets = long.count() // BUCKET_LINES + 1
-    packed = long.select("line", "text").mapInPandas(_packed_keys(max_edits, buckets), "bucket int, packed binary")
-    met = _saved(packed.groupBy("bucket").applyInPandas(_meetings, "key bigint, hub bigint, line bigint"), "line-meetings")
+    met, buckets = _all_meetings(long, max_edits)
     shared = met.filter("key is not null").select("key", "line")
     pairs = _saved(met.filter("line != hub").select(F.col("hub").alias("src"), F.col("line").alias("dst")).distinct(), "line-pairs")
     used = pairs.select(F.col("src").alias("line")).unionByName(pairs.select(F.col("dst").alias("line"))).distinct()

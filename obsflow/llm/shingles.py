@@ -8,6 +8,8 @@ and a text without words has none.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 SHINGLE_WORDS = 5
@@ -43,6 +45,16 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def span_hashes(codes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from the starts and ends of runs of the codes to their hashes,
+    which takes as long for long runs as for short ones. Only the whole 64 bits
+    tell runs apart; scramble them before using a part."""
+    total = np.zeros(len(codes) + 1, dtype=np.uint64)
+    np.cumsum(codes * _power_table(_BASE, len(codes)), out=total[1:])
+    inverse = _power_table(_BASE_INVERSE, len(codes) + 1)
+    return lambda starts, ends: (total[ends] - total[starts]) * inverse[starts]
+
+
 def _segment_words(raw: np.ndarray) -> np.ndarray:
     separator = _SEPARATOR[raw]
     edges = np.flatnonzero(np.diff(separator.view(np.int8), prepend=1, append=1))

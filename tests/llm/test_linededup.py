@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from obsflow.llm import linededup
 from obsflow.llm.linededup import LEAST_LENGTH, MAX_EDITS, allowed_edits, line_keys, near_lines, repeated_lines, within_edits, without_repeated_lines
 
 
@@ -91,9 +92,10 @@ def brute_force(rows):
     return repeated
 
 
-@pytest.mark.parametrize("block_rows", [500, 3])
-def test_repeated_lines_equal_brute_force(spark, block_rows, monkeypatch):
+@pytest.mark.parametrize("block_rows, filter_bits", [(500, linededup.FILTER_BITS), (3, 1 << 10)])
+def test_repeated_lines_equal_brute_force(spark, block_rows, filter_bits, monkeypatch):
     monkeypatch.setattr(near_lines, "__defaults__", (MAX_EDITS, block_rows))
+    monkeypatch.setattr(linededup, "FILTER_BITS", filter_bits)  # the small filter is full, and in several ranges
     rnd = random.Random(4)
     stock = ["".join(rnd.choices("abcdé ", k=rnd.randint(3, 40))) for _ in range(12)]
     stock += ["".join(rnd.choices("abcdé ", k=rnd.randint(40, 130))) for _ in range(6)]

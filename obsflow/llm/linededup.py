@@ -173,17 +173,6 @@ def _saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _near(max_edits: int):
-    def near(a: str, b: str) -> bool:
-        return within_edits(a, b, allowed_edits(min(len(a), len(b)), max_edits))
-
-    def verify(batches):
-        for batch in batches:
-            yield batch.loc[[near(a, b) for a, b in zip(batch["text_a"], batch["text_b"])], ["src", "dst"]]
-
-    return verify
-
-
 def _letters(texts: pd.Series) -> np.ndarray:
     """How often each text has the letters of each of 32 groups. An edit changes
     two of the counts by one at most."""
@@ -191,6 +180,18 @@ def _letters(texts: pd.Series) -> np.ndarray:
     return np.array([np.bincount(c, minlength=LETTERS) for c in codes], dtype=np.int32).reshape(-1, LETTERS)
 
 
+def _near(max_edits: int):
+    def verify(batches):
+        for batch in batches:
+            sizes = np.minimum(batch["text_a"].str.len(), batch["text_b"].str.len())
+            most = np.array([allowed_edits(size, max_edits) for size in sizes], dtype=np.int64)
+            alike = np.abs(_letters(batch["text_a"]) - _letters(batch["text_b"])).sum(axis=1) <= 2 * most
+            batch, most = batch[alike], most[alike].tolist()
+            yield batch.loc[[within_edits(*pair) for pair in zip(batch["text_a"], batch["text_b"], most)], ["src", "dst"]]
+
+    return verify
+
+
 def _near_in_blocks(max_edits: int):
     """Links between lines of a block that are in different groups so far, for
     any number of blocks. A block paired with itself has all of its rows on both

@@ -114,22 +114,16 @@ def hr_spo2_correlation(pairs: DataFrame) -> DataFrame:
     """Pearson correlation of heart rate and paired SpO2 per patient; null with
     fewer than three pairs or a constant side."""
     with_spo2 = pairs.filter(F.col("spo2").isNotNull())
-    return (
-        with_spo2.groupBy("patient_id")
-        .agg(
-            F.count(F.lit(1)).alias("pairs"),
-            F.corr(F.col("heart_rate").cast("double"), F.col("spo2").cast("double")).alias("r"),
-            F.var_pop(F.col("heart_rate").cast("double")).alias("var_hr"),
-            F.var_pop(F.col("spo2").cast("double")).alias("var_sp"),
-        )
-        .select(
-            "patient_id",
-            "pairs",
-            F.when(
-                (F.col("pairs") >= 3) & (F.col("var_hr") > 0) & (F.col("var_sp") > 0), F.col("r")
-            ).alias("correlation"),
-        )
+    hr, sp = F.col("heart_rate").cast("double"), F.col("spo2").cast("double")
+    sums = with_spo2.groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.regr_sxy(hr, sp).alias("both"),
+        F.regr_sxx(hr, sp).alias("spo2_alone"),
+        F.regr_syy(hr, sp).alias("hr_alone"),
     )
+    # corr() fails on a constant side where division by zero is an error.
+    r = F.try_divide(F.col("both"), F.sqrt(F.col("hr_alone") * F.col("spo2_alone")))
+    return sums.select("patient_id", "pairs", F.when(F.col("pairs") >= 3, r).alias("correlation"))
 
 
 # --------------------------------------------------------------------------

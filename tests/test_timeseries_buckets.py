@@ -8,6 +8,7 @@ from datetime import datetime, timedelta, timezone
 import numpy as np
 import pytest
 
+from obsflow.operators import timeseries as ts
 from obsflow.plans import ward
 from obsflow.schemas import READINGS_SCHEMA
 from sqlcompare import assert_same
@@ -58,3 +59,12 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_bucketed_operator_matches_sql(spark, folder, query, sql):
     assert_same(query(spark, folder), folder, sql)
+
+
+def test_correlation_of_patients_with_a_constant_side(spark):
+    rows = [("steady heart", 80, s) for s in (95, 96, 97)] + [("steady oxygen", h, 97) for h in (80, 90, 100)]
+    rows += [("both", 80, 97)] * 3 + [("moving", 80, 97), ("moving", 90, 95), ("moving", 100, 93), ("two", 80, 97), ("two", 90, 95)]
+    pairs = spark.createDataFrame(rows, "patient_id string, heart_rate int, spo2 int")
+    found = {r.patient_id: (r.pairs, r.correlation) for r in ts.hr_spo2_correlation(pairs).collect()}
+    assert found.pop("moving") == (3, pytest.approx(-1.0))
+    assert found == {"steady heart": (3, None), "steady oxygen": (3, None), "both": (3, None), "two": (2, None)}

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,3 +117,20 @@ def test_odd_and_empty_rows(spark, odd):
     cut = without_repeated_lines(docs)
     assert cut.columns == docs.columns and cut.count() == docs.count()
     assert repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_many_pairs_measured_at_once_agree_with_one_at_a_time():
+    rng = np.random.default_rng(5)
+    texts_a, texts_b, most = [], [], []
+    for _ in range(3000):
+        a = "".join(rng.choice(list("abcdé😀"), rng.integers(0, 90)))
+        b = list(a)
+        for _ in range(rng.integers(0, 24)):
+            place = int(rng.integers(0, len(b) + 1))
+            b[place : place + int(rng.integers(0, 2))] = list("xa")[: int(rng.integers(0, 2))]
+        texts_a.append(a)
+        texts_b.append("".join(b))
+        most.append(int(rng.choice([1, 2, 5, 16, 31, 40])))
+    expected = [linededup.within_edits(*pair) for pair in zip(texts_a, texts_b, most)]
+    assert linededup.all_within_edits(texts_a, texts_b, np.array(most)).tolist() == expected
+    assert 500 < sum(expected) < 2900

@@ -87,7 +87,8 @@ def start_archive(
     def missing(batch: DataFrame) -> DataFrame:
         least, most = batch.agg(F.min("offset"), F.max("offset")).first()
         stored = spark.table(table).filter(F.col("offset").between(least, most)).select(MESSAGE_KEY)
-        return batch.dropDuplicates(MESSAGE_KEY).join(stored, MESSAGE_KEY, "left_anti")
+        dealt = batch.repartition(*MESSAGE_KEY)  # first, as copies are found by sorting whole messages
+        return dealt.dropDuplicates(MESSAGE_KEY).join(stored, MESSAGE_KEY, "left_anti")
 
     writer = read_message_stream(spark, source).writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

@@ -47,6 +47,16 @@ def test_near_copies_across_blocks(points, vectors):
     assert len(found) >= 20
 
 
+def test_groups_of_near_copies_across_blocks(points, vectors):
+    group = np.arange(300)
+    for i, j in np.argwhere(np.triu(scores(vectors) >= 0.999, 1)):
+        group[group == max(group[i], group[j])] = min(group[i], group[j])
+    sizes = np.bincount(group, minlength=300)
+    expected = {(i, int(g), int(sizes[g])) for i, g in enumerate(group) if sizes[g] > 1}
+    found = search.near_duplicate_groups(points, dim=8, block_rows=60).collect()
+    assert {tuple(r) for r in found} == expected and len(found) == len(expected)
+
+
 def test_search_holds_few_scores_at_a_time(vectors, monkeypatch):
     sizes, keys = [], search._rank_keys
     monkeypatch.setattr(search, "SCORES_AT_A_TIME", 1000, raising=False)

@@ -47,6 +47,17 @@ def test_near_copies_across_blocks(points, vectors):
     assert len(found) >= 20
 
 
+def test_sketches_are_short_and_miss_no_near_copy():
+    rng = np.random.default_rng(4)
+    unit = search._unit(rng.normal(size=(400, 384)))
+    near = search._unit(unit + 0.002 * rng.normal(size=unit.shape))
+    sketches = search._sketches(np.vstack([unit, near]))
+    bounds = sketches @ sketches.T
+    assert sketches.shape[1] * 10 < unit.shape[1]
+    assert (bounds >= np.vstack([unit, near]) @ np.vstack([unit, near]).T - 1e-6).all()
+    assert (bounds[:400, :400][~np.eye(400, dtype=bool)] < 0.99).all()  # unlike vectors need no exact score
+
+
 def test_groups_of_near_copies_across_blocks(points, vectors):
     group = np.arange(300)
     for i, j in np.argwhere(np.triu(scores(vectors) >= 0.999, 1)):

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from obsflow.llm.shingles import mix64, span_hashes
 from obsflow.operators.search import connected_components
-from obsflow.session import fresh_path, ship_library
+from obsflow.session import saved, ship_library
 
 MAX_EDITS = 16  # about the longest word
 EDIT_EVERY = 20  # characters of a line for each edit; one edit is always allowed
@@ -244,12 +244,6 @@ def _lines(docs: DataFrame) -> DataFrame:
     return rows.filter("trim(text) != ''").withColumn("line", F.xxhash64("text"))
 
 
-def _saved(df: DataFrame, name: str) -> DataFrame:
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _letters(texts: pd.Series) -> np.ndarray:
     """How often each text has the letters of each of 32 groups. An edit changes
     two of the counts by one at most."""
@@ -413,7 +407,7 @@ def _all_meetings(long: DataFrame, max_edits: int) -> tuple[DataFrame, int]:
     slice_bits = min(_SLICE_BITS, FILTER_BITS)
     spots = min(max(_SLICE_BITS, 1 << int(16 * total).bit_length()), FILTER_BITS * FILTER_RANGES)
     places = long.select("text").mapInPandas(_segment_places(max_edits, spots, slice_bits), "slice bigint, packed binary")
-    slices = _saved(places.groupBy("slice").applyInPandas(_filter_slice(slice_bits), "slice bigint, bits binary"), "line-segments")
+    slices = saved(places.groupBy("slice").applyInPandas(_filter_slice(slice_bits), "slice bigint, bits binary"), "line-segments")
     met = []
     for first in range(0, spots, FILTER_BITS):
         bits = bytearray(min(FILTER_BITS, spots) // 8)
@@ -422,7 +416,7 @@ def _all_meetings(long: DataFrame, max_edits: int) -> tuple[DataFrame, int]:
             bits[at : at + slice_bits // 8] = row.bits
         sent = spark.sparkContext.broadcast(bytes(bits))
         packed = long.select("line", "text").mapInPandas(_packed_keys(max_edits, buckets, spots, first, sent), "bucket int, packed binary")
-        met.append(_saved(packed.groupBy("bucket").applyInPandas(_meetings, "key bigint, hub bigint, line bigint"), "line-meetings"))
+        met.append(saved(packed.groupBy("bucket").applyInPandas(_meetings, "key bigint, hub bigint, line bigint"), "line-meetings"))
         sent.unpersist()
     return reduce(DataFrame.unionByName, met), buckets
 
@@ -439,9 +433,9 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS, block_rows: int = B
     ship_library(lines.sparkSession)
     met, buckets = _all_meetings(long, max_edits)
     shared = met.filter("key is not null").select("key", "line")
-    pairs = _saved(met.filter("line != hub").select(F.col("hub").alias("src"), F.col("line").alias("dst")).distinct(), "line-pairs")
+    pairs = saved(met.filter("line != hub").select(F.col("hub").alias("src"), F.col("line").alias("dst")).distinct(), "line-pairs")
     used = pairs.select(F.col("src").alias("line")).unionByName(pairs.select(F.col("dst").alias("line"))).distinct()
-    texts = _saved(long.select("line", "text").join(used, "line", "left_semi").dropDuplicates(["line"]), "line-texts")
+    texts = saved(long.select("line", "text").join(used, "line", "left_semi").dropDuplicates(["line"]), "line-texts")
 
     near = (
         pairs.join(texts.select(F.col("line").alias("src"), F.col("text").alias("text_a")), "src")
@@ -449,7 +443,7 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS, block_rows: int = B
         .select("src", "dst", "text_a", "text_b")
         .mapInPandas(_near(max_edits), "src bigint, dst bigint")
     )
-    links = _saved(near, "line-links")
+    links = saved(near, "line-links")
     labels = connected_components(links).withColumnRenamed("v", "line")
 
     apart = shared.join(labels, "line", "left").withColumn("label", F.coalesce("label", "line"))
@@ -479,7 +473,7 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS, block_rows: int = B
     )
     task = F.coalesce("together", F.xxhash64("key", "low", "high"))  # small keys share a task, so that lines with many common keys are compared once
     more = blocks.groupBy(task.alias("task")).applyInPandas(_near_in_blocks(max_edits), "src bigint, dst bigint")
-    return connected_components(_saved(links.unionByName(more), "all-line-links"))
+    return connected_components(saved(links.unionByName(more), "all-line-links"))
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
@@ -495,7 +489,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     docs = docs.select("doc_id", "text")
     lines = _lines(docs)
     labels = near_lines(lines, max_edits).withColumnRenamed("v", "line")
-    places = _saved(lines.select("doc_id", "version", "position", "line"), "line-places")
+    places = saved(lines.select("doc_id", "version", "position", "line"), "line-places")
     named = places.join(labels, "line", "left").select(F.coalesce("label", "line").alias("group"), F.struct("doc_id", "version", "position").alias("place"))
     first = named.groupBy("group").agg(F.min("place").alias("first"), F.max("place").alias("last")).filter("first != last")
     again = (

@@ -68,6 +68,19 @@ def test_groups_of_near_copies_across_blocks(points, vectors):
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
 
 
+def test_components_compute_their_edges_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    chain = spark.range(60).selectExpr("id AS src", "id + 1 AS dst").mapInPandas(count, "src bigint, dst bigint")
+    assert sorted(map(tuple, search.connected_components(chain).collect())) == [(i, 0) for i in range(61)]
+    assert seen.value == 60
+
+
 def test_search_holds_few_scores_at_a_time(vectors, monkeypatch):
     sizes, keys = [], search._rank_keys
     monkeypatch.setattr(search, "SCORES_AT_A_TIME", 1000, raising=False)

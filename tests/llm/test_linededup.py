@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,3 +135,13 @@ def test_many_pairs_measured_at_once_agree_with_one_at_a_time():
     expected = [linededup.within_edits(*pair) for pair in zip(texts_a, texts_b, most)]
     assert linededup.all_within_edits(texts_a, texts_b, np.array(most)).tolist() == expected
     assert 500 < sum(expected) < 2900
+
+
+def test_a_line_with_many_keys_is_counted_once(monkeypatch):
+    counted, letters = [], linededup._letters
+    monkeypatch.setattr(linededup, "_letters", lambda texts: counted.extend(texts) or letters(texts))
+    texts = ["the first line of a long text", "the first lime of a long text", "something else that is as long"]
+    rows = [(key, 0, 0, 0, line, line, len(text), text) for key in range(20) for line, text in enumerate(texts)]
+    found = linededup._near_in_blocks(16)(pd.DataFrame(rows, columns=["key", "low", "high", "side", "line", "label", "size", "text"]))
+    assert sorted(counted) == sorted(texts)
+    assert [sorted(link) for link in found.to_numpy().tolist()] == [[0, 1]]

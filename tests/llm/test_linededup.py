@@ -145,3 +145,29 @@ def test_a_line_with_many_keys_is_counted_once(monkeypatch):
     found = linededup._near_in_blocks(16)(pd.DataFrame(rows, columns=["key", "low", "high", "side", "line", "label", "size", "text"]))
     assert sorted(counted) == sorted(texts)
     assert [sorted(link) for link in found.to_numpy().tolist()] == [[0, 1]]
+
+
+def test_long_lines_measured_at_once_agree_with_one_at_a_time():
+    rnd, pairs = random.Random(7), []
+    for _ in range(400):
+        a = "".join(rnd.choices("abcdefgh", k=rnd.randint(300, 900)))
+        pairs.append((a, edited(rnd, a, rnd.randint(0, 24)), rnd.choice([15, 16])))
+    expected = [within_edits(*pair) for pair in pairs]
+    texts_a, texts_b, most = zip(*pairs)
+    assert linededup.all_within_edits(texts_a, texts_b, np.array(most)).tolist() == expected
+    assert 100 < sum(expected) < 350
+
+
+def test_lines_with_the_same_keys_have_one_hub():
+    lines = [[5, 3, 9], [9, 5, 3], [3, 9, 5], [9, 3, 5]]
+    rows = np.array([(2 * key, line) for key, names in enumerate(lines, 1) for line in names], dtype=np.uint64)
+    met = linededup._meetings(pd.DataFrame({"packed": [rows.tobytes()]}))
+    assert len(met) == 12 and set(met["hub"]) == {3}
+
+
+def test_only_lines_in_pairs_are_passed_on_with_their_texts(spark):
+    long = spark.range(2000).selectExpr("xxhash64(id) as line", "concat('a line of the text ', id) as text")
+    names = [r.line for r in long.limit(4).collect()]
+    pairs = spark.createDataFrame([(names[0], names[1]), (names[0], names[3])], "src bigint, dst bigint")
+    found = linededup._texts(long.unionByName(long), pairs).collect()
+    assert sorted(r.line for r in found) == sorted([names[0], names[1], names[3]])
